@@ -51,20 +51,55 @@ def round_half_up(col: Column | str, places: int = 2) -> Column:
 
 
 def _as_stored_decimal(x: Column) -> Column:
-    """The decimal a stored double stands for; NULL for NULL and NaN."""
+    """The decimal a stored double prints as; NULL for NULL and NaN."""
     return F.when(~F.isnan(x), x.try_cast(_SUM_TYPE))
 
 
+def _representation_error(x: Column) -> Column:
+    """``(x - d) * 1e6`` where ``d`` is the decimal the double ``x`` prints as.
+
+    Computed from an error-free product of ``x`` and 1e6 minus the printed value in millionths;
+    only its sign is used, to settle values that land exactly on a half-way point.
+    """
+    scale = F.lit(1e6)
+    p = x * scale
+    big = x * F.lit(_SPLITTER)
+    hi = big - (big - x)
+    lo = x - hi
+    err = (hi * scale - p) + lo * scale
+    printed = (_as_stored_decimal(x) * F.lit(1000000)).cast("double")
+    return F.when(~F.isnan(x), (p - printed) + err)
+
+
 def round_stored_half_up(col: Column | str, places: int = 2) -> Column:
-    """Round a stored value half up, reading the double as the decimal it was written as."""
-    x = F.col(col) if isinstance(col, str) else col
-    return F.round(_as_stored_decimal(x), places).cast("double")
+    """Round a stored value half up on its exact binary value (same as :func:`round_half_up`)."""
+    return round_half_up(col, places)
+
+
+def _settle(units_floor: Column, tie: Column, total: Column, drift: Column) -> Column:
+    """Step a half-up result back by one when the exact value lies just below the tie."""
+    below = (F.when(total < 0, -drift).otherwise(drift)) < 0
+    return F.when(tie & below, units_floor - F.lit(1)).otherwise(units_floor)
 
 
 def exact_sum_rounded(col: Column | str, places: int = 2) -> Column:
-    """Aggregate: exact sum of the non-NULL, non-NaN values, rounded half up; NULL if none."""
+    """Aggregate: exact sum of the non-NULL, non-NaN values, rounded half up; NULL if none.
+
+    The printed decimals are summed exactly; when that sum sits exactly on a half-way point the
+    summed binary representation error decides the side, so the result equals rounding the
+    exact sum of the doubles.
+    """
     x = F.col(col) if isinstance(col, str) else col
-    return F.round(F.sum(_as_stored_decimal(x)), places).cast("double")
+    d = _as_stored_decimal(x)
+    total = F.sum(d)
+    drift = F.sum(_representation_error(x))
+    scale = 10 ** places
+    twice = F.abs(total) * F.lit(2 * scale)
+    units = ((twice + F.lit(1)) - (twice + F.lit(1)) % F.lit(2)) / F.lit(2)
+    tie = (twice % F.lit(2)) == F.lit(1)
+    settled = _settle(units.cast("long"), tie, total, drift)
+    signed = F.when(total < 0, -settled).otherwise(settled)
+    return F.when(total.isNotNull(), signed.cast("double") / F.lit(float(scale)))
 
 
 def exact_mean_rounded(col: Column | str, places: int = 2) -> Column:
@@ -72,16 +107,21 @@ def exact_mean_rounded(col: Column | str, places: int = 2) -> Column:
 
     With ``S`` the exact decimal sum and ``n`` the count, the rounded mean in units of
     ``10**-places`` is ``floor((2 * |S| * 10**places + n) / (2 * n))``, with the sign of ``S``.
-    The floor comes from an exact decimal remainder, so it is right for any group size.
+    The floor comes from an exact decimal remainder, so it is right for any group size; a mean
+    exactly on a half-way point is settled by the summed representation error as in
+    :func:`exact_sum_rounded`.
     """
     x = F.col(col) if isinstance(col, str) else col
     d = _as_stored_decimal(x)
     total = F.sum(d)
     n = F.count(d)
+    drift = F.sum(_representation_error(x))
     scale = 10 ** places
     n_dec = n.cast(DecimalType(20, 0))
     numerator = F.abs(total) * F.lit(2 * scale) + n_dec
     denominator = n_dec * F.lit(2)
-    units = ((numerator - numerator % denominator) / denominator).cast("long")
-    signed = F.when(total < 0, -units).otherwise(units)
+    remainder = numerator % denominator
+    units = ((numerator - remainder) / denominator).cast("long")
+    settled = _settle(units, remainder == F.lit(0), total, drift)
+    signed = F.when(total < 0, -settled).otherwise(settled)
     return F.when(n > 0, signed.cast("double") / F.lit(float(scale)))

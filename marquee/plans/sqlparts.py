@@ -31,31 +31,56 @@ def not_nan(x: str) -> str:
 
 
 def stored_micros(x: str) -> str:
-    """A stored double as an integer count of millionths of the decimal it was written as."""
+    """A stored double as an integer count of millionths of the decimal it prints as."""
     return (f"round((CASE WHEN {not_nan(x)} THEN {x} END)::VARCHAR::DECIMAL(28,6) * 1000000)"
             f"::HUGEINT")
 
 
+def representation_error(x: str) -> str:
+    """(x - printed decimal) * 1e6 by an error-free product; its sign settles exact ties."""
+    v = f"(CASE WHEN {not_nan(x)} THEN {x} END)"
+    p = f"({v} * 1000000.0)"
+    big = f"({v} * 134217729.0)"
+    hi = f"({big} - ({big} - {v}))"
+    lo = f"({v} - {hi})"
+    err = f"(({hi} * 1000000.0 - {p}) + {lo} * 1000000.0)"
+    printed = f"({stored_micros(x)})::DOUBLE"
+    return f"(({p} - {printed}) + {err})"
+
+
+def _settled(units: str, tie: str, s: str, drift: str) -> str:
+    below = f"((CASE WHEN {s} < 0 THEN -{drift} ELSE {drift} END) < 0)"
+    return f"(CASE WHEN {tie} AND {below} THEN {units} - 1 ELSE {units} END)"
+
+
 def exact_sum2(x: str) -> str:
-    """Exact sum of stored values, half up to 2 places; NULL when none."""
+    """Exact sum of the doubles, half up to 2 places; NULL when none."""
     s = f"sum({stored_micros(x)})"
-    return (f"(CASE WHEN {s} IS NULL THEN NULL WHEN {s} >= 0 "
-            f"THEN (({s} + 5000) // 10000)::DOUBLE / 100 "
-            f"ELSE -((-{s} + 5000) // 10000)::DOUBLE / 100 END)")
+    drift = f"sum({representation_error(x)})"
+    units = f"((abs({s}) + 5000) // 10000)"
+    tie = f"(abs({s}) % 10000 = 5000)"
+    settled = _settled(units, tie, s, drift)
+    return (f"(CASE WHEN {s} IS NULL THEN NULL WHEN {s} < 0 THEN -{settled}::DOUBLE / 100 "
+            f"ELSE {settled}::DOUBLE / 100 END)")
 
 
 def exact_mean2(x: str) -> str:
-    """Exact mean of stored values, half up to 2 places; NULL when none."""
+    """Exact mean of the doubles, half up to 2 places; NULL when none."""
     s = f"sum({stored_micros(x)})"
     n = f"count({stored_micros(x)})"
-    return (f"(CASE WHEN {n} = 0 THEN NULL WHEN {s} >= 0 "
-            f"THEN ((2 * {s} + {n} * 10000) // (2 * {n} * 10000))::DOUBLE / 100 "
-            f"ELSE -((-2 * {s} + {n} * 10000) // (2 * {n} * 10000))::DOUBLE / 100 END)")
+    drift = f"sum({representation_error(x)})"
+    num = f"(2 * abs({s}) + {n} * 10000)"
+    den = f"(2 * {n} * 10000)"
+    units = f"({num} // {den})"
+    tie = f"({num} % {den} = 0)"
+    settled = _settled(units, tie, s, drift)
+    return (f"(CASE WHEN {n} = 0 THEN NULL WHEN {s} < 0 THEN -{settled}::DOUBLE / 100 "
+            f"ELSE {settled}::DOUBLE / 100 END)")
 
 
 def stored_round2(x: str) -> str:
-    """A stored value rounded half up to 2 places as the decimal it was written as."""
-    return f"round(({x})::VARCHAR::DECIMAL(28,6), 2)::DOUBLE"
+    """A stored value rounded half up to 2 places on its exact binary value."""
+    return round2_exact(x)
 
 
 def roi(rev: str = "revenue_musd", bud: str = "budget_musd") -> str:
