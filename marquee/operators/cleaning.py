@@ -109,6 +109,18 @@ def survivor_preference(raw_fields: Sequence[str] = RAW_FIELDS) -> Column:
     )
 
 
+def cleaned_records(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each raw record cleaned on its own: the ``keep`` columns, the 22 clean columns and
+    ``passes``, true when the record would be kept as a catalog row (titled, exactly
+    'Released', at least ``MIN_FILLED`` working columns filled)."""
+    clean = clean_projection()
+    working = [clean[c] for c in CLEAN_COLUMNS] + [F.col(c) for c in EXTRA_WORKING]
+    passes = (F.col("title").isNotNull() & (F.col("status") == F.lit(RELEASED))
+              & (count_filled(working) >= MIN_FILLED))
+    return raw.select(*keep, *[expr.alias(name) for name, expr in clean.items()],
+                      F.coalesce(passes, F.lit(False)).alias("passes"))
+
+
 @dataclass
 class StageCounts:
     """Row counts observed while a cleaning plan runs (filled once an action completes)."""

@@ -20,8 +20,9 @@ NO_FIELDS = "no_fields"
 TYPE_MISMATCH = "type_mismatch"
 
 
-def usable_documents(responses: DataFrame) -> DataFrame:
+def usable_documents(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Usable responses as ``(response_id, movie_id, line)``: one line of JSON per document.
+    Columns named in ``keep`` are carried after these.
 
     A valid JSON text keeps its line breaks only as white space between tokens (a raw line
     break inside a string is invalid), so replacing them with spaces gives one line with the
@@ -29,7 +30,7 @@ def usable_documents(responses: DataFrame) -> DataFrame:
     """
     usable = responses.filter(usable_body("http_status", "body"))
     line = F.regexp_replace(F.col("body"), r"[\r\n]+", " ")
-    return usable.select("response_id", "movie_id", line.alias("line"))
+    return usable.select("response_id", "movie_id", line.alias("line"), *keep)
 
 
 def write_ndjson(lines: DataFrame, path: str, mode: str = "overwrite",
@@ -47,10 +48,11 @@ def land_documents(responses: DataFrame, path: str) -> DataFrame:
     return docs
 
 
-def parse_documents(docs: DataFrame, column: str = "line") -> DataFrame:
+def parse_documents(docs: DataFrame, column: str = "line",
+                    keep: tuple[str, ...] = ("response_id",)) -> DataFrame:
     """Read landed document lines with the raw schema, permissively: a mistyped field is
-    NULL. Keeps ``response_id`` when present."""
-    keep = [c for c in ("response_id",) if c in docs.columns]
+    NULL. Columns named in ``keep`` (by default ``response_id``) are carried in front."""
+    keep = [c for c in keep if c in docs.columns]
     parsed = F.from_json(F.col(column), RAW_MOVIE_SCHEMA, {"mode": "PERMISSIVE"})
     return docs.select(*keep, parsed.alias("_doc")).select(*keep, "_doc.*")
 
