@@ -1,4 +1,9 @@
-"""JSON checks on fetched bodies, done in the JVM with Spark's variant parser."""
+"""JSON checks on fetched bodies, done in the JVM with Spark's variant parser.
+
+Parsing is the expensive part, so callers parse a body once into a variant column
+(:func:`parsed`) in its own projection and pass that column to the checks; Spark keeps a
+projected non-trivial expression instead of inlining it into every use.
+"""
 
 from __future__ import annotations
 
@@ -28,25 +33,17 @@ def parsed(body: Column | str) -> Column:
     return F.try_parse_json(_col(body))
 
 
-def _ends_like(body: Column, kind: Column) -> Column:
-    """Guard against text after the first JSON value, which the parser stops before reading:
-    an object or array must also be the last thing in the body."""
-    tail = F.regexp_extract(body, r"(\S)\s*$", 1)
-    return (F.when(kind.startswith("OBJECT"), tail == "}")
-            .when(kind.startswith("ARRAY"), tail == "]")
-            .otherwise(F.lit(True)))
-
-
-def json_kind(body: Column | str) -> Column:
-    """Top-level kind of a valid JSON body (``OBJECT<...>``, ``ARRAY<...>``, ``STRING``, ...);
-    NULL when the body is not valid JSON."""
+def is_valid_json(body: Column | str, variant: Column | None = None) -> Column:
+    """Valid JSON text. The parser stops after the first complete value, so an object or an
+    array must also be the last thing in the body (no trailing text)."""
     b = _col(body)
-    kind = F.schema_of_variant(parsed(b))
-    return F.when(_ends_like(b, kind), kind)
-
-
-def is_valid_json(body: Column | str) -> Column:
-    return json_kind(body).isNotNull()
+    v = parsed(b) if variant is None else variant
+    first = F.regexp_extract(b, r"^\s*(\S)", 1)
+    last = F.regexp_extract(b, r"(\S)\s*$", 1)
+    closes = (F.when(first == "{", last == "}")
+              .when(first == "[", last == "]")
+              .otherwise(F.lit(True)))
+    return F.coalesce(v.isNotNull() & closes, F.lit(False))
 
 
 def has_members(body: Column | str) -> Column:
@@ -58,8 +55,8 @@ def has_members(body: Column | str) -> Column:
 def usable_body(status: Column | str, body: Column | str) -> Column:
     """HTTP 200 with a body that is a JSON object with at least one member."""
     s, b = _col(status), _col(body)
-    valid = F.coalesce(is_valid_json(b), F.lit(False))
-    return F.coalesce(s == 200, F.lit(False)) & ~is_blank(b) & valid & has_members(b)
+    ok = F.coalesce(s == 200, F.lit(False))
+    return ok & ~is_blank(b) & has_members(b) & is_valid_json(b)
 
 
 def _field_fits(v: Column, name: str, dtype: T.DataType) -> Column:
@@ -83,15 +80,16 @@ def _field_fits(v: Column, name: str, dtype: T.DataType) -> Column:
     return value.isNull() | F.is_variant_null(value) | fits
 
 
-def fits_raw_schema(body: Column | str) -> Column:
+def fits_raw_schema(variant: Column | str) -> Column:
     """Every top-level member named like a raw movie field holds a value of that field's type.
 
-    bigint needs a JSON integer within 64 bits, double any JSON number, boolean true or false,
-    string a JSON string, struct an object and array an array. Unknown members are allowed.
+    Takes the parsed body (a variant). bigint needs a JSON integer within 64 bits, double any
+    JSON number, boolean true or false, string a JSON string, struct an object and array an
+    array. Unknown members are allowed.
     """
-    v = parsed(_col(body))
-    checks = [_field_fits(v, f.name, f.dataType) for f in RAW_MOVIE_SCHEMA.fields]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out & c
-    return out
+    v = _col(variant)
+    checks = [F.coalesce(_field_fits(v, f.name, f.dataType), F.lit(False))
+              for f in RAW_MOVIE_SCHEMA.fields]
+    # One array element per field: the generated code is split per element into small
+    # methods the JIT compiles, where one long AND chain would be a single huge method.
+    return F.forall(F.array(*checks), lambda ok: ok)

@@ -13,7 +13,6 @@ from marquee.sources.landing import (
     land_documents,
     parse_documents,
     quarantine,
-    quarantined,
     usable_documents,
 )
 from marquee.sources.tables import Tables, read_catalog, read_raw_json
@@ -78,7 +77,7 @@ def quarantine_bad_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = quarantine(responses, path)
     log.info("quarantined bodies in %s: %s", path,
              {r["reason"]: r["responses"] for r in counts.collect()})
-    return quarantined(responses)
+    return spark.read.parquet(path).select("response_id", "movie_id", "reason")
 
 
 def read_raw_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
