@@ -17,14 +17,16 @@ class Hashes(dict):
     """64-bit hashes of words, kept while there is room."""
 
     def __missing__(self, word: str) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = self[word] = xxhash.xxh3_64_intdigest(word.lower())
         return value
 
     def of(self, text: str) -> np.ndarray:
-        """The hashes of a text's words, lower-cased and without punctuation."""
+        """The hashes of a text's words, whatever their case and without punctuation."""
+        return self.of_words(WORD.findall(text))
+
+    def of_words(self, words: list[str]) -> np.ndarray:
         if len(self) > KEPT_WORDS:
             self.clear()
-        words = WORD.findall(text.lower())
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
