@@ -25,6 +25,8 @@ WORD = re.compile(r"\w+")
 BUCKETS = 1 << 17
 PREFIX = 4
 WIDTHS = (1, 2, 3)
+#: Toxic and other rows that it takes to set a threshold.
+ENOUGH = 20
 #: Frequent function words, by which the language of a text is told.
 FUNCTION_WORDS = {
     "en": "the and of to in is that for with are this it".split(),
@@ -206,25 +208,25 @@ def train(texts: list[np.ndarray], labels: np.ndarray, fit: Fit = Fit()) -> Netw
     logits = np.concatenate([net.logits([texts[i] for i in held[a:a + 64]], table)
                              for a in range(0, len(held), 64)])
     spoken = np.array([language(texts[i]) for i in held])
-    shared = best_threshold(logits, labels[held])
+    shared = best_threshold(logits, labels[held], 0.0)
     for i in range(len(LANGUAGES)):
         own = spoken == i
-        enough = labels[held][own].sum() >= 10 and (1 - labels[held][own]).sum() >= 10
-        net.thresholds[i] = best_threshold(logits[own], labels[held][own]) if enough else shared
+        net.thresholds[i] = best_threshold(logits[own], labels[held][own], shared)
     return net
 
 
-def best_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The cut with the best F1; the middle of the widest gap among equals. 0 without both labels."""
-    if not len(labels) or labels.min() == labels.max():
-        return 0.0
+def best_threshold(logits: np.ndarray, labels: np.ndarray, otherwise: float) -> float:
+    """The cut with the best F1; the middle of the widest gap among equals. ``otherwise`` with
+    fewer than ENOUGH rows of either label, which tell too little."""
+    if min(labels.sum(), (1 - labels).sum()) < ENOUGH:
+        return otherwise
     order = np.argsort(-logits, kind="stable")
     hits = np.cumsum(labels[order])
     f1 = 2 * hits / (np.arange(1, len(order) + 1) + labels.sum())
     gaps = np.append(logits[order][:-1] - logits[order][1:], 0.0)
     near = np.flatnonzero((f1 >= f1.max() - 1e-9) & (gaps > 0))
     if not len(near):
-        return 0.0
+        return otherwise
     cut = near[gaps[near].argmax()]
     return float(logits[order][cut] - gaps[cut] / 2)
 
