@@ -13,6 +13,7 @@ import codecs
 import hashlib
 import json
 import os
+import struct
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -30,7 +31,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Texts are split into words in blocks of so many characters.
 BLOCK_CHARS = 1 << 18
 #: Encoded words kept by a worker; the store is emptied when it is full.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 1_000_000
 #: Longer words are not kept.
 KEPT_LENGTH = 64
 #: The split pattern of byte-level BPE, and the characters from which on Unicode versions
@@ -111,20 +112,15 @@ class Transducer:
     def _merge(self, data: bytes) -> list[int]:
         parts = [self.byte_ids[b] for b in data]
         none = len(self.rules)
-        while len(parts) > 1:
-            rank = min(map(self.ranks.get, zip(parts, parts[1:]), repeat(none)))
-            if rank == none:
-                break
-            a, b, joined = self.rules[rank]
-            out, i, last = [], 0, len(parts) - 1
-            while i <= last:
-                if i < last and parts[i] == a and parts[i + 1] == b:
-                    out.append(joined)
-                    i += 2
-                else:
-                    out.append(parts[i])
-                    i += 1
-            parts = out
+        ranks = list(map(self.ranks.get, zip(parts, parts[1:]), repeat(none)))
+        while ranks and (rank := min(ranks)) < none:
+            i = ranks.index(rank)  # the first of the best pairs
+            parts[i:i + 2] = [self.rules[rank][2]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = self.ranks.get((parts[i - 1], parts[i]), none)
+            if i < len(ranks):
+                ranks[i] = self.ranks.get((parts[i], parts[i + 1]), none)
         return parts
 
     def stream(self, data: bytes) -> Iterator[list[int]]:
@@ -144,7 +140,11 @@ class Transducer:
         yield self._merge(data[start:])
 
     def _word(self, word: str) -> bytes:
-        return b"".join(np.array(run, "<u4").tobytes() for run in self.stream(word.encode()))
+        data = word.encode()
+        if len(data) <= self.lookahead:
+            tokens = self._merge(data)
+            return struct.pack(f"<{len(tokens)}I", *tokens)
+        return b"".join(np.array(run, "<u4").tobytes() for run in self.stream(data))
 
     def _split(self, text: str) -> list[str]:
         if NEWER.search(text):
