@@ -14,6 +14,8 @@ from marquee.session import checkpoint_root
 #: A join side of at most this many narrow rows (keys and a few numbers, some 40 MB) may be
 #: broadcast; larger ones are shuffled.
 BROADCAST_ROWS = 500_000
+#: The same for the items of its lists, some 20 bytes each.
+BROADCAST_ITEMS = 4_000_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -31,10 +33,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def join_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """A checkpointed side of narrow rows, marked for broadcast only if it has at most ``rows``;
-    beyond that Spark plans a shuffled join. The result of the join is the same."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+def join_side(df: DataFrame, lists: str | None = None) -> DataFrame:
+    """A checkpointed side of narrow rows, marked for broadcast only within BROADCAST_ROWS, and for
+    the list column ``lists`` (of numbers) also within BROADCAST_ITEMS; beyond that Spark plans a
+    shuffled join. The result of the join is the same."""
+    items = F.sum(F.size(lists)) if lists else F.lit(0)
+    rows, held = df.agg(F.count("*"), F.coalesce(items, F.lit(0))).first()
+    return F.broadcast(df) if rows <= BROADCAST_ROWS and held <= BROADCAST_ITEMS else df
 
 
 def pieces(batch: pa.RecordBatch, column: str, limit: int = 4_000_000) -> Iterator[slice]:

@@ -95,7 +95,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     best window in words. Equal texts have one key."""
     items = checkpointed(benchmark_index(benchmark))
     texts = docs.select(text_or_empty().alias("text")).withColumn("key", text_key(F.col("text")))
-    where = join_side(checkpointed(windows(texts, items)), 100_000)
+    where = join_side(checkpointed(windows(texts, items)), "windows")
     # Words are found once for each text; its windows then become rows.
     cut = texts.join(where, "key").select("key", "windows", words(F.col("text")).alias("of")) \
         .select("key", F.explode(F.transform("windows", lambda w: F.struct(
@@ -111,7 +111,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     met = cut.select("key", "length", "start", "own", "print",
                      F.explode(block_values(F.col("print"))).alias("b")) \
         .select("key", "length", "start", "own", "print", "b.*") \
-        .join(join_side(checkpointed(near), 100_000), ["length", "block", "value"]) \
+        .join(join_side(checkpointed(near), "hashes"), ["length", "block", "value"]) \
         .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("fingerprint"))) <= RADIUS) \
         .select("key", "item_id", "start", "length",
                 weighted_jaccard(F.col("own"), F.col("hashes")).alias("similarity"))

@@ -12,6 +12,7 @@ bytes with a neighbour in that order is repeated.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -138,13 +139,16 @@ def anchor_table(texts: DataFrame) -> DataFrame:
 
 def context_bytes(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes of one context of each kind: anchor, context, before, after, data."""
+    # Lists of plain numbers take a third of the room of lists of structs.
     per_text = wanted.groupBy("text_key").agg(F.collect_list(
-        F.struct("at", "anchor", "context", "before", "after")).alias("places"))
-    cut = texts.join(join_side(checkpointed(per_text), 100_000), "text_key") \
-        .select("data", F.explode("places").alias("p"))
-    return cut.select("p.anchor", "p.context", "p.before", "p.after", F.substring(
-        F.col("data"), (F.col("p.at") - F.col("p.before") + 1).cast("int"),
-        F.col("p.before") + F.col("p.after")).alias("data"))
+        F.struct(F.col("at").cast("int").alias("at"), "anchor", "context")).alias("p")) \
+        .select("text_key", *[F.col("p").getField(c).alias(c) for c in ("at", "anchor", "context")])
+    before = F.least(F.lit(BEFORE), F.col("p.at"))
+    after = F.least(F.lit(AFTER), F.length("data") - F.col("p.at"))
+    return texts.join(join_side(checkpointed(per_text), "at"), "text_key") \
+        .select("data", F.explode(F.arrays_zip("at", "anchor", "context")).alias("p")) \
+        .select("p.anchor", "p.context", before.alias("before"), after.alias("after"),
+                F.substring(F.col("data"), F.col("p.at") - before + 1, before + after).alias("data"))
 
 
 def _sorted_contexts(contexts: DataFrame) -> DataFrame:
@@ -197,7 +201,7 @@ def _counted_strings(contexts: DataFrame) -> DataFrame:
 
 
 def covered_places(texts: DataFrame, most: int = MOST) -> DataFrame:
-    """(text_key, runs): all runs of bytes (from, to) that repeated strings cover in a text."""
+    """(text_key, starts, ends): the runs of bytes that repeated strings cover in a text."""
     table = anchor_table(texts)
     keys = table.groupBy("anchor").agg(F.count("*").alias("n"), F.min("context").alias("low"),
                                        F.max("context").alias("high")).filter("n > 1")
@@ -224,13 +228,14 @@ def covered_places(texts: DataFrame, most: int = MOST) -> DataFrame:
         .unionByName(shared.filter("not mixed")).filter(F.col("before") + F.col("after") >= LENGTH)
     found = alone.union(twice.select("text_key", "at", whole.alias("runs")))
     return found.select("text_key", F.explode(F.transform("runs", lambda r: F.struct(
-        (F.col("at") + r["from"]).alias("from"), (F.col("at") + r["to"]).alias("to")))).alias("run")) \
-        .groupBy("text_key").agg(F.collect_set("run").alias("runs"))
+        *[(F.col("at") + r[c]).cast("int").alias(c) for c in ("from", "to")]))).alias("run")) \
+        .groupBy("text_key").agg(F.collect_set("run").alias("runs")).select(
+            "text_key", F.col("runs.from").alias("starts"), F.col("runs.to").alias("ends"))
 
 
-def merge_runs(runs: list[dict]) -> list[tuple[int, int]]:
+def merge_runs(runs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     out: list[tuple[int, int]] = []
-    for start, end in sorted((r["from"], r["to"]) for r in runs):
+    for start, end in sorted(runs):
         if out and start <= out[-1][1]:
             out[-1] = out[-1][0], max(end, out[-1][1])
         else:
@@ -248,16 +253,16 @@ def repeated_substrings(docs: DataFrame, keep_text: bool = False, most: int = MO
     """
     data = text_or_empty().cast("binary")
     texts = docs.select(F.unhex(F.md5(data)).alias("text_key"), data.alias("data"))
-    found = join_side(checkpointed(covered_places(texts, most)), 200_000)
+    found = join_side(checkpointed(covered_places(texts, most)), "starts")
     key = docs.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"] + ["kept"] * keep_text
 
     def run(batches):
         for batch in batches:
             rows = []
-            for data, runs in zip(batch.column("data"), batch.column("runs")):
+            for data, starts, ends in zip(*map(batch.column, ("data", "starts", "ends"))):
                 data, kept, end = data.as_py(), [], 0
-                merged = merge_runs(runs.as_py() or [])
+                merged = merge_runs(zip(starts.as_py() or [], ends.as_py() or []))
                 for a, b in merged:
                     kept.append(data[end:a])
                     end = b
@@ -271,7 +276,7 @@ def repeated_substrings(docs: DataFrame, keep_text: bool = False, most: int = MO
 
     schema = f"doc_id {key}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     return docs.select("doc_id", F.unhex(F.md5(data)).alias("text_key"), data.alias("data")) \
-        .join(found, "text_key", "left").select("doc_id", "data", "runs") \
+        .join(found, "text_key", "left").select("doc_id", "data", "starts", "ends") \
         .mapInArrow(run, schema + ", kept binary" * keep_text)
 
 
