@@ -8,7 +8,8 @@ similarity is then computed exactly.
 
 Large groups of copies cost no pairs of their own: texts with equal words are one node, a band's
 texts are first compared with one of them, and only texts that are still in different classes
-are compared with each other.
+are compared with each other. That comparison first looks at short sketches of the signatures, in
+blocks of bounded size, so that many texts around one common passage do not become pairs.
 """
 
 from __future__ import annotations
@@ -27,6 +28,11 @@ from marquee.session import scratch_path
 THRESHOLD = 0.8
 #: 34 bands of 7 places: a pair at the threshold is missed with probability 0.0003.
 BANDS, PLACES = 34, 7
+#: Pairs whose sketches agree in less of the places are dropped unseen: for a pair at the threshold
+#: that is seven standard deviations away.
+SKETCH_AGREEMENT = 0.6
+#: Texts of a band that are compared at a time.
+BLOCK = 2_048
 
 
 def signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, texts: int,
@@ -53,8 +59,9 @@ def signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, texts
     return kept.reshape(texts, size)
 
 
-def band_keys(texts: list[np.ndarray]) -> np.ndarray:
-    """One key for each band of each text, given the texts' shingles with repeats."""
+def band_keys(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One key for each band of each text, given the texts' shingles with repeats, and the sketch:
+    one byte of each place."""
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     element = np.concatenate([np.zeros(0, np.uint64), *texts])
     order = np.lexsort((element, owner))
@@ -66,7 +73,7 @@ def band_keys(texts: list[np.ndarray]) -> np.ndarray:
     keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(texts), BANDS))
     for k in range(PLACES):
         keys = mix(keys * np.uint64(31) + kept.reshape(-1, BANDS, PLACES)[:, :, k])
-    return keys.view(np.int64)
+    return keys.view(np.int64), (kept >> np.uint64(17)).astype(np.uint8)
 
 
 def probability_jaccard(a: np.ndarray, b: np.ndarray) -> float:
@@ -89,7 +96,7 @@ def probability_jaccard(a: np.ndarray, b: np.ndarray) -> float:
 
 def keyed_documents(docs: DataFrame) -> DataFrame:
     """Write ``docs`` once with a fixed ``row_id``, ``words`` (a digest of the words; NULL without
-    words) and ``bands``; the document itself is the struct ``row``."""
+    words), ``bands`` and ``sketch``; the document itself is the struct ``row``."""
     def run(batches):
         hashes = Hashes()
         for whole in batches:
@@ -98,17 +105,20 @@ def keyed_documents(docs: DataFrame) -> DataFrame:
                 batch = whole.slice(part.start, part.stop - part.start)
                 words = [hashes.of(t.as_py() or "")
                          for t in text.slice(part.start, part.stop - part.start)]
-                keys = band_keys([shingles(w) for w in words])
+                keys, sketches = band_keys([shingles(w) for w in words])
                 digests = [_digest(w) if len(w) else None for w in words]
                 flat = pa.array(keys.ravel(), pa.int64())
                 offsets = pa.array(np.arange(len(words) + 1) * BANDS, pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(digests, pa.binary()),
-                     pa.ListArray.from_arrays(offsets, flat)], names=["row", "words", "bands"])
+                     pa.ListArray.from_arrays(offsets, flat),
+                     pa.array([k.tobytes() for k in sketches], pa.binary())],
+                    names=["row", "words", "bands", "sketch"])
 
     packed = docs.select(F.struct(*[F.col(c).cast("string").alias(c) if c == "text" else F.col(c)
                                     for c in docs.columns]).alias("row"))
-    schema = f"row {packed.schema['row'].dataType.simpleString()}, words binary, bands array<long>"
+    schema = f"row {packed.schema['row'].dataType.simpleString()}, words binary, bands array<long>, " \
+        "sketch binary"
     path = scratch_path(docs.sparkSession, "documents")
     packed.mapInArrow(run, schema).withColumn("row_id", F.monotonically_increasing_id()) \
         .write.mode("overwrite").parquet(path)
@@ -121,6 +131,42 @@ def _digest(words: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(words.tobytes())
 
 
+def alike(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of one key and different labels whose sketches agree well enough. ``members``:
+    key, node, label, sketch, and ``blocks``, into how many blocks the key is cut."""
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    met = members.withColumn("own", own).withColumn("other", F.explode(
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("group"),
+        "node", "label", "sketch")
+
+    def pairs(group: pa.Table) -> pa.RecordBatch:
+        node, label = (group.column(c).to_numpy() for c in ("node", "label"))
+        sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8) \
+            .reshape(len(node), -1)
+        found = [np.zeros((0, 2), np.int64)]
+        for i in range(len(node) - 1 if label.min() != label.max() else 0):
+            near = (sketch[i + 1:] == sketch[i]).mean(1) >= SKETCH_AGREEMENT
+            j = i + 1 + np.flatnonzero(near & (label[i + 1:] != label[i]))
+            found.append(np.stack([np.maximum(node[i], node[j]), np.minimum(node[i], node[j])], 1))
+        a, b = np.concatenate(found).T
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    def run(batches):
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            held = rows if held is None else pa.concat_tables([held, rows])
+            cuts = np.flatnonzero(np.diff(held.column("group").to_numpy())) + 1
+            for start, end in zip([0, *cuts], cuts):
+                yield pairs(held.slice(start, end - start))
+            held = held.slice(cuts[-1] if len(cuts) else 0)
+        if held is not None and len(held):
+            yield pairs(held)
+
+    return met.repartition("group").sortWithinPartitions("group").mapInArrow(run, "a long, b long")
+
+
 def similar_pairs(pairs: DataFrame, keyed: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b: row ids) whose texts reach the threshold."""
     ids = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("row_id")).distinct())
@@ -168,8 +214,9 @@ def components(edges: DataFrame) -> DataFrame:
 def classes(keyed: DataFrame) -> DataFrame:
     """(row_id, doc_id, label): rows of one class have the same label."""
     texts = checkpointed(keyed.filter("words is not null").groupBy("words")
-                         .agg(F.min(F.struct("row_id", "bands")).alias("one"))
-                         .select("words", F.col("one.row_id").alias("node"), "one.bands"))
+                         .agg(F.min(F.struct("row_id", "bands", "sketch")).alias("one"))
+                         .select("words", F.col("one.row_id").alias("node"), "one.bands",
+                                 "one.sketch"))
     banded = texts.select("node", F.explode("bands").alias("key"))
     shared = banded.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("n")) \
         .filter("n > 1").drop("n")
@@ -181,13 +228,11 @@ def classes(keyed: DataFrame) -> DataFrame:
     # Texts of one band that the comparison with its first text has left in different classes.
     now = banded.join(labels, "node", "left").select(
         "key", "node", F.coalesce("label", "node").alias("label"))
-    spread = now.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
-        .filter("low != high").select("key")
-    now = checkpointed(now.join(spread, "key"))
-    rest = now.select("key", F.col("node").alias("a"), F.col("label").alias("la")).join(
-        now.select("key", F.col("node").alias("b"), F.col("label").alias("lb")), "key") \
-        .filter("la < lb").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    rest = checkpointed(rest.distinct().join(first, ["a", "b"], "anti"))
+    spread = now.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                    F.ceil(F.count("*") / BLOCK).alias("blocks")) \
+        .filter("low != high").select("key", "blocks")
+    now = now.join(spread, "key").join(texts.select("node", "sketch"), "node")
+    rest = checkpointed(alike(now).distinct().join(first, ["a", "b"], "anti"))
     labels = components(edges.union(similar_pairs(rest, keyed)))
 
     of_words = texts.join(labels, "node", "left").select(

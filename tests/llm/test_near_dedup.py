@@ -49,6 +49,20 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert sorted(left.collect()) == sorted(r for r in rows if r[0] in set(label))
 
 
+def test_blocks_find_all_pairs_that_agree(spark):
+    draw = np.random.default_rng(4)
+    base = draw.integers(0, 256, 238)
+    rows = [(i % 3, i, i % 5, bytes(np.where(draw.random(238) < i / 80, 0, base).astype("u1").tolist()))
+            for i in range(60)]
+    want = {(a[1], b[1]) for a in rows for b in rows
+            if a[1] > b[1] and a[0] == b[0] and a[2] != b[2]
+            and np.mean([x == y for x, y in zip(a[3], b[3])]) >= near_dedup.SKETCH_AGREEMENT}
+    table = spark.createDataFrame(rows, "key long, node long, label long, sketch binary")
+    for blocks in (1, 4):
+        found = near_dedup.alike(table.selectExpr("*", f"{blocks}L as blocks")).distinct().collect()
+        assert {tuple(r) for r in found} == want and want
+
+
 def test_odd_rows(spark):
     rows = [(None, None), (None, None), (1, ""), (1, "!!"), (2, "a b"), (2, "a b"), (3, "A, b."),
             (None, "a b"), (4, "a b c")]
