@@ -131,9 +131,10 @@ def _digest(words: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(words.tobytes())
 
 
-def alike(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of one key and different labels whose sketches agree well enough. ``members``:
-    key, node, label, sketch, and ``blocks``, into how many blocks the key is cut."""
+def alike(members: DataFrame, only_best: bool = False) -> DataFrame:
+    """Pairs (a, b) of one key and different labels whose sketches agree well enough; with
+    ``only_best`` just the best partner of each text. ``members``: key, node, label, sketch, and
+    ``blocks``, into how many blocks the key is cut."""
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     met = members.withColumn("own", own).withColumn("other", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
@@ -146,8 +147,10 @@ def alike(members: DataFrame) -> DataFrame:
             .reshape(len(node), -1)
         found = [np.zeros((0, 2), np.int64)]
         for i in range(len(node) - 1 if label.min() != label.max() else 0):
-            near = (sketch[i + 1:] == sketch[i]).mean(1) >= SKETCH_AGREEMENT
-            j = i + 1 + np.flatnonzero(near & (label[i + 1:] != label[i]))
+            agreement = (sketch[i + 1:] == sketch[i]).mean(1) * (label[i + 1:] != label[i])
+            j = i + 1 + np.flatnonzero(agreement >= SKETCH_AGREEMENT)
+            if only_best and len(j):
+                j = i + 1 + agreement.argmax(keepdims=True)
             found.append(np.stack([np.maximum(node[i], node[j]), np.minimum(node[i], node[j])], 1))
         a, b = np.concatenate(found).T
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
@@ -225,15 +228,19 @@ def classes(keyed: DataFrame) -> DataFrame:
     edges = checkpointed(similar_pairs(first, keyed))
     labels = components(edges)
 
-    # Texts of one band that the comparison with its first text has left in different classes.
-    now = banded.join(labels, "node", "left").select(
-        "key", "node", F.coalesce("label", "node").alias("label"))
-    spread = now.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                    F.ceil(F.count("*") / BLOCK).alias("blocks")) \
-        .filter("low != high").select("key", "blocks")
-    now = now.join(spread, "key").join(texts.select("node", "sketch"), "node")
-    rest = checkpointed(alike(now).distinct().join(first, ["a", "b"], "anti"))
-    labels = components(edges.union(similar_pairs(rest, keyed)))
+    # Texts of one band that the comparison with its first text has left in different classes: the
+    # best partners first, as they bring most of a large group together, then all that is left.
+    for only_best in (True, False):
+        now = banded.join(labels, "node", "left").select(
+            "key", "node", F.coalesce("label", "node").alias("label"))
+        spread = now.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                        F.ceil(F.count("*") / BLOCK).alias("blocks")) \
+            .filter("low != high").select("key", "blocks")
+        now = now.join(spread, "key").join(texts.select("node", "sketch"), "node")
+        rest = checkpointed(alike(now, only_best).distinct().join(first, ["a", "b"], "anti"))
+        first = first.union(rest)
+        edges = checkpointed(edges.union(similar_pairs(rest, keyed)))
+        labels = components(edges)
 
     of_words = texts.join(labels, "node", "left").select(
         "words", F.coalesce("label", "node").alias("label"))
