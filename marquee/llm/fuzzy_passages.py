@@ -11,7 +11,7 @@ how much of it agrees.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -213,27 +213,29 @@ def fuzzy_passages(docs: DataFrame) -> DataFrame:
     def run(batches):
         hashes = Hashes()
 
-        @lru_cache(32)
-        def words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            spans = [m.span() for m in WORD.finditer(text)]
-            starts, ends = np.array(spans, np.int64).reshape(-1, 2).T
-            return hashes.of_words([text[a:b] for a, b in spans]), starts, ends
+        def words(text: str) -> np.ndarray:
+            return hashes.of_words(WORD.findall(text))
+
+        def span(text: str, first: int, last: int) -> tuple[int, int]:
+            """Characters from the first to the last of these words."""
+            found = [m.span() for m in islice(WORD.finditer(text), first, last + 1)]
+            return found[0][0], found[-1][1]
 
         for batch in batches:
             kept, rows = [], []
             for i, (links, x, x_at, y, y_at) in enumerate(zip(*(
-                    batch.column(c) for c in ("links", "text", "text_at", "other_text", "other_text_at")))):
-                links, x_at, y_at = links.as_py(), x_at.as_py(), y_at.as_py()
-                a, a_start, a_end = words(x.as_py())
-                b, b_start, b_end = words(y.as_py())
-                shift = (np.searchsorted(a_start, links[0]["char"] - x_at) - links[0]["word"],
-                         np.searchsorted(b_start, links[0]["other_char"] - y_at) - links[0]["other_word"])
-                i0, i1, j0, j1, agreement = align(a, b, [
-                    (int(k["word"] + shift[0]), int(k["other_word"] + shift[1])) for k in links])
+                    batch.column(c).to_pylist()
+                    for c in ("links", "text", "text_at", "other_text", "other_text_at")))):
+                # Seeds are known by their place in the whole texts.
+                shift = (len(WORD.findall(x[:links[0]["char"] - x_at])) - links[0]["word"],
+                         len(WORD.findall(y[:links[0]["other_char"] - y_at])) - links[0]["other_word"])
+                i0, i1, j0, j1, agreement = align(words(x), words(y), [
+                    (k["word"] + shift[0], k["other_word"] + shift[1]) for k in links])
                 if i1 - i0 >= MIN_WORDS and agreement >= MIN_AGREEMENT:
                     kept.append(i)
-                    rows.append((a_start[i0] + x_at, a_end[i1 - 1] + x_at, b_start[j0] + y_at,
-                                 b_end[j1 - 1] + y_at, i1 - i0, agreement))
+                    here, there = span(x, i0, i1 - 1), span(y, j0, j1 - 1)
+                    rows.append((here[0] + x_at, here[1] + x_at, there[0] + y_at, there[1] + y_at,
+                                 i1 - i0, agreement))
             columns = list(zip(*rows)) or [[]] * 6
             types = [pa.int64()] * 4 + [pa.int32(), pa.float64()]
             ids = pa.array(kept, pa.int64())
