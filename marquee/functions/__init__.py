@@ -7,12 +7,12 @@ from marquee.functions.rounding import (
     round_stored_half_up,
 )
 from marquee.functions.metrics import movie_type_col, profit_col, roi_col
-from marquee.functions.text import contains_all, join_field, lower_or_empty
+from marquee.functions.text import has_term, join_field, lower_or_empty
 
 __all__ = [
-    "contains_all",
     "exact_mean_rounded",
     "exact_sum_rounded",
+    "has_term",
     "join_field",
     "lower_or_empty",
     "movie_type_col",

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from marquee.schemas import RAW_MOVIE_SCHEMA
 
 # JSON value kinds a declared field accepts, as named by schema_of_variant.
+_END = "#end"
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMBER_KINDS = _INTEGER_KINDS + ("FLOAT", "DOUBLE")
 
@@ -29,21 +30,20 @@ def is_blank(body: Column | str) -> Column:
 
 
 def parsed(body: Column | str) -> Column:
-    """The body as a variant; NULL when it is not valid JSON text."""
-    return F.try_parse_json(_col(body))
+    """The body as a variant; NULL when it is not the text of exactly one JSON document.
+
+    The parser stops after the first document, so the body is parsed as the first of two elements
+    of a list: with anything after it, the list is invalid or the second element is another.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit(f',"{_END}"]')))
+    one = (F.try_variant_get(both, "$[1]", "string") == _END) \
+        & F.variant_get(both, "$[2]", "variant").isNull()
+    return F.when(one, F.variant_get(both, "$[0]", "variant"))
 
 
 def is_valid_json(body: Column | str, variant: Column | None = None) -> Column:
-    """Valid JSON text. The parser stops after the first complete value, so an object or an
-    array must also be the last thing in the body (no trailing text)."""
-    b = _col(body)
-    v = parsed(b) if variant is None else variant
-    first = F.regexp_extract(b, r"^\s*(\S)", 1)
-    last = F.regexp_extract(b, r"(\S)\s*$", 1)
-    closes = (F.when(first == "{", last == "}")
-              .when(first == "[", last == "]")
-              .otherwise(F.lit(True)))
-    return F.coalesce(v.isNotNull() & closes, F.lit(False))
+    """Exactly one JSON document and nothing else but white space."""
+    return (parsed(body) if variant is None else variant).isNotNull()
 
 
 def has_members(body: Column | str) -> Column:

@@ -47,7 +47,8 @@ def round_half_up(col: Column | str, places: int = 2) -> Column:
          .when(above >= 0, n0 + F.lit(1.0))
          .otherwise(n0))
     rounded = F.when(x < 0, -n).otherwise(n) / F.lit(scale)
-    return F.when(x.isNull() | F.isnan(x), x).otherwise(rounded)
+    # From 2**52 on a double has no digits after the point of its scaled value to round.
+    return F.when(x.isNull() | F.isnan(x) | (p >= 2.0 ** 52), x).otherwise(rounded)
 
 
 def _as_stored_decimal(x: Column) -> Column:
@@ -76,6 +77,13 @@ def round_stored_half_up(col: Column | str, places: int = 2) -> Column:
     return round_half_up(col, places)
 
 
+def _beyond_decimals(x: Column) -> Column:
+    """Aggregate: whether a value is too large for the exact sum, which then gives way to the sum
+    of the doubles; at that size they have no decimal places."""
+    beyond = x.isNotNull() & ~F.isnan(x) & _as_stored_decimal(x).isNull()
+    return F.coalesce(F.bool_or(beyond), F.lit(False))
+
+
 def _settle(units_floor: Column, tie: Column, total: Column, drift: Column) -> Column:
     """Step a half-up result back by one when the exact value lies just below the tie."""
     below = (F.when(total < 0, -drift).otherwise(drift)) < 0
@@ -89,7 +97,7 @@ def exact_sum_rounded(col: Column | str, places: int = 2) -> Column:
     summed binary representation error decides the side, so the result equals rounding the
     exact sum of the doubles.
     """
-    x = F.col(col) if isinstance(col, str) else col
+    x = (F.col(col) if isinstance(col, str) else col).cast("double")
     d = _as_stored_decimal(x)
     total = F.sum(d)
     drift = F.sum(_representation_error(x))
@@ -99,7 +107,8 @@ def exact_sum_rounded(col: Column | str, places: int = 2) -> Column:
     tie = (twice % F.lit(2)) == F.lit(1)
     settled = _settle(units.cast("long"), tie, total, drift)
     signed = F.when(total < 0, -settled).otherwise(settled)
-    return F.when(total.isNotNull(), signed.cast("double") / F.lit(float(scale)))
+    return F.when(_beyond_decimals(x), F.sum(F.when(~F.isnan(x), x))) \
+        .when(total.isNotNull(), signed.cast("double") / F.lit(float(scale)))
 
 
 def exact_mean_rounded(col: Column | str, places: int = 2) -> Column:
@@ -111,7 +120,7 @@ def exact_mean_rounded(col: Column | str, places: int = 2) -> Column:
     exactly on a half-way point is settled by the summed representation error as in
     :func:`exact_sum_rounded`.
     """
-    x = F.col(col) if isinstance(col, str) else col
+    x = (F.col(col) if isinstance(col, str) else col).cast("double")
     d = _as_stored_decimal(x)
     total = F.sum(d)
     n = F.count(d)
@@ -124,4 +133,5 @@ def exact_mean_rounded(col: Column | str, places: int = 2) -> Column:
     units = ((numerator - remainder) / denominator).cast("long")
     settled = _settle(units, remainder == F.lit(0), total, drift)
     signed = F.when(total < 0, -settled).otherwise(settled)
-    return F.when(n > 0, signed.cast("double") / F.lit(float(scale)))
+    return F.when(_beyond_decimals(x), F.avg(F.when(~F.isnan(x), x))) \
+        .when(n > 0, signed.cast("double") / F.lit(float(scale)))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,19 +30,8 @@ def lower_or_empty(c: Column | str) -> Column:
     return F.lower(F.coalesce(_col(c), F.lit("")))
 
 
-def contains_all(c: Column | str, terms: Iterable[str]) -> Column | None:
-    """True when every term, lower-cased, is a literal substring of the lower-cased column.
-
-    Returns None for no terms, meaning "no condition".
-    """
-    terms = [t for t in terms]
-    if not terms:
-        return None
-    text = lower_or_empty(c)
-    cond = None
-    for term in terms:
-        if term is None:
-            raise ValueError("search terms must be strings")
-        one = text.contains(F.lit(term.lower()))
-        cond = one if cond is None else cond & one
-    return cond
+def has_term(c: Column | str, term: str) -> Column:
+    """Whether ``term`` occurs in the text as it is written, upper and lower case aside."""
+    if not isinstance(term, str):
+        raise ValueError("search terms must be strings")
+    return F.contains(lower_or_empty(c), F.lit(term.lower()))

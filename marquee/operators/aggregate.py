@@ -8,7 +8,7 @@ is a bounded-memory quantile sketch whose rank error is at most ``n / accuracy``
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -66,7 +66,9 @@ def metric_column(df: DataFrame, m: Metric, median_accuracy: int = MEDIAN_ACCURA
         expr = F.count(F.lit(1)) if m.column == "*" else F.count(F.col(m.column))
         return expr.alias(m.name)
     dtype = df.schema[m.column].dataType
-    numeric = isinstance(dtype, _NUMERIC)
+    # Whole numbers have nothing to round; their sum, median, min and max stay whole.
+    whole = isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
+    numeric = isinstance(dtype, _NUMERIC) and (not whole or m.agg == "mean")
     col = F.col(m.column)
     value = F.when(~F.isnan(col), col) if _is_floating(dtype) else col
     if m.agg == "sum":
@@ -116,12 +118,10 @@ def aggregate_by_dimension(df: DataFrame, dimension: str,
         raise ValueError(f"metric names repeat: {names}")
     if order_by is not None and order_by not in names and order_by != dimension:
         raise ValueError(f"order_by {order_by!r} is not a result column")
-    aggs = [metric_column(df, m, median_accuracy) for m in specs]
-    if min_count is not None:
-        aggs.append(F.count(F.lit(1)).alias("_group_rows"))
-    out = df.filter(F.col(dimension).isNotNull()).groupBy(dimension).agg(*aggs)
-    if min_count is not None:
-        out = out.filter(F.col("_group_rows") >= min_count).drop("_group_rows")
+    of_group = [metric_column(df, m, median_accuracy) for m in specs]
+    rows = F.count(F.lit(1)).alias("_rows")
+    out = df.filter(F.col(dimension).isNotNull()).groupBy(dimension).agg(rows, *of_group) \
+        .where(F.col("_rows") >= (min_count or 1)).select(dimension, *names)
     if order_by is not None:
         key = F.col(order_by)
         first = key.asc_nulls_last() if ascending else key.desc_nulls_last()
@@ -140,8 +140,3 @@ def split_dimension(df: DataFrame, column: str, separator: str, alias: str) -> D
     names = F.when(F.col(column) == "", F.array().cast("array<string>")) \
         .otherwise(F.array_distinct(F.split(F.col(column), pattern, -1)))
     return df.withColumn(alias, F.explode(names))
-
-
-def metrics_from(pairs: Iterable[tuple[str, str, str]]) -> list[Metric]:
-    """Shorthand: ``[(column, agg, alias), ...]`` to Metric objects."""
-    return [Metric(c, a, n) for c, a, n in pairs]

@@ -20,10 +20,13 @@ def request_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
     The last attempt is the highest ``attempt``, ties to the highest ``response_id``. Requests
     without responses get 0 attempts, a NULL status and ``usable = false``.
     """
-    per_request = responses.groupBy("request_id").agg(
+    # Bodies are judged before rows are grouped, so that none is sorted or shuffled.
+    judged = responses.select("request_id", "response_id", "attempt", "http_status",
+                              usable_body("http_status", "body").alias("usable"))
+    per_request = judged.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.max_by(F.col("http_status"), F.struct("attempt", "response_id")).alias("final_status"),
-        F.max(usable_body("http_status", "body")).alias("usable"),
+        F.bool_or("usable").alias("usable"),
     )
     joined = requests.join(per_request, "request_id", "left")
     return joined.select(

@@ -1,4 +1,4 @@
-"""Movie search: case-insensitive substring matching on the joined-name columns."""
+"""Movie search: every condition given must hold; Spark merges them into one filter."""
 
 from __future__ import annotations
 
@@ -8,61 +8,35 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.text import contains_all
+from marquee.functions.text import has_term
 from marquee.operators._util import require_columns
 
 
-def search_condition(df: DataFrame, *, genres: Iterable[str] = (), actors: Iterable[str] = (),
-                     director: str | None = None, where: Mapping[str, Any] | None = None,
-                     predicates: Mapping[str, Callable[[Column], Column]] | None = None
-                     ) -> Column | None:
-    """Build the conjunction of all search conditions; None when nothing is asked.
-
-    * ``genres``: every term occurs in ``genres`` (lower-cased literal substring, NULL as '').
-    * ``actors``: every term occurs in ``cast``.
-    * ``director``: the term occurs in ``director``; '' or None means no condition.
-    * ``where``: exact equality per column; a None value matches no row.
-    * ``predicates``: a caller-built condition per column, such as a range.
-    """
-    genres, actors = list(genres or ()), list(actors or ())
-    where, predicates = dict(where or {}), dict(predicates or {})
-    needed = (["genres"] if genres else []) + (["cast"] if actors else []) \
-        + (["director"] if director else []) + list(where) + list(predicates)
-    require_columns(df, needed, "columns for search")
-    parts: list[Column] = []
-    for cond in (contains_all("genres", genres), contains_all("cast", actors),
-                 contains_all("director", [director]) if director else None):
-        if cond is not None:
-            parts.append(cond)
-    for name, value in where.items():
-        parts.append(F.lit(False) if value is None else F.col(name) == F.lit(value))
-    for name, fn in predicates.items():
-        if not callable(fn):
-            raise ValueError(f"predicate for {name} is not callable")
-        parts.append(fn(F.col(name)))
-    if not parts:
-        return None
-    cond = parts[0]
-    for p in parts[1:]:
-        cond = cond & p
-    return cond
-
-
 def filter_movies(df: DataFrame, *, genres: Iterable[str] = (), actors: Iterable[str] = (),
                   director: str | None = None, where: Mapping[str, Any] | None = None,
                   predicates: Mapping[str, Callable[[Column], Column]] | None = None,
                   sort_by: str | None = None, ascending: bool = True) -> DataFrame:
-    """Filter on all given conditions at once, then optionally sort on one column.
-
-    With no conditions the input comes back unfiltered. Sorting keeps Spark's NULL order (first
-    when ascending, last when descending); use :mod:`marquee.operators.ranking` for numbered,
-    tie-broken orders.
+    """Movies that meet all conditions, or all movies without any.
+
+    ``genres`` and ``actors`` are terms that must all occur in the genres and in the cast,
+    ``director`` one that occurs in the director column, each as a literal substring whatever the
+    case; NULL columns hold no text. ``where`` asks for equal values (None matches nothing) and
+    ``predicates`` for conditions that the caller builds from a column, such as a range.
+    ``sort_by`` keeps Spark's order of NULLs; :mod:`marquee.operators.ranking` numbers rows and
+    breaks ties.
     """
-    cond = search_condition(df, genres=genres, actors=actors, director=director, where=where,
-                            predicates=predicates)
-    if sort_by is not None:
-        require_columns(df, [sort_by], "sort column")
-    out = df if cond is None else df.filter(cond)
-    if sort_by is not None:
-        out = out.orderBy(F.col(sort_by).asc() if ascending else F.col(sort_by).desc())
-    return out
+    terms = [("genres", t) for t in genres or ()] + [("cast", t) for t in actors or ()]
+    terms += [("director", director)] if director else []
+    equal, built = dict(where or {}), dict(predicates or {})
+    require_columns(df, [*(c for c, _ in terms), *equal, *built], "columns for search")
+    require_columns(df, [sort_by] if sort_by else [], "sort column")
+    if wrong := [c for c, make in built.items() if not callable(make)]:
+        raise ValueError(f"predicates for {wrong} are not callable")
+
+    for column, term in terms:
+        df = df.where(has_term(column, term))
+    for column, value in equal.items():
+        df = df.where(F.lit(False) if value is None else F.col(column) == value)
+    for column, make in built.items():
+        df = df.where(make(F.col(column)))
+    return df.orderBy(F.col(sort_by), ascending=ascending) if sort_by else df

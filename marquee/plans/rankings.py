@@ -37,7 +37,8 @@ ORDER BY position LIMIT {TOP}
 
 def rank_by_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole catalog numbered by runtime, longest first (NULL runtimes last, ties by id)."""
-    ranked = rank_rows(_catalog(spark, tables_dir), "runtime", ascending=False)
+    ranked = rank_rows(_catalog(spark, tables_dir).select("id", "title", "runtime"),
+                       "runtime", ascending=False)
     return ranked.select("position", "id", "title", "runtime")
 
 

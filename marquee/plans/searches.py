@@ -90,6 +90,7 @@ WHERE release_date BETWEEN DATE '2010-01-01' AND DATE '2019-12-31'
 
 def _numbered(found: DataFrame, metric: str, ascending: bool, nulls_last: bool,
               columns: list[str]) -> DataFrame:
+    found = found.select(*columns)
     orders = metric_order(found, metric, ascending=ascending, nulls_last=nulls_last)
     numbered = with_positions(found, orders)
     return numbered.select(F.col("position").cast("int").alias("position"), *columns)

@@ -58,51 +58,26 @@ def parse_documents(docs: DataFrame, column: str = "line",
     return docs.select(*keep, parsed.alias("_doc")).select(*keep, "_doc.*")
 
 
-CHECK_COLUMNS = ("blank", "valid_json", "has_fields", "fits_schema")
+def quarantined(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per HTTP-200 response that fails validation, with the first test it fails:
+    ``(response_id, movie_id, reason)`` and the columns in ``keep``.
 
-
-def with_quarantine_reason(responses: DataFrame) -> DataFrame:
-    """HTTP-200 responses with the four test results and ``reason``: why a body is not a clean
-    movie record, by the first failing test (empty, unparsable, no_fields, type_mismatch);
-    NULL when it passes.
-
-    The body is parsed once per row in its own projection, and the four results stay as
-    columns that the reason reads. Filter failing rows with :func:`failing` rather than on
-    ``reason``: a filter on ``reason`` is pushed beneath the projection with every test inlined
-    into one large condition, which runs several times slower.
+    The reason is exploded from a list that is empty for a good body. A filter on it would be
+    pushed beneath the projection with every test inlined into one huge condition.
     """
-    ok = responses.filter(F.col("http_status") == 200)
-    staged = ok.withColumn("_v", parsed("body"))
-    checked = staged.withColumns({
-        "blank": is_blank("body"),
-        "valid_json": is_valid_json("body", F.col("_v")),
-        "has_fields": has_members("body"),
-        "fits_schema": fits_raw_schema("_v"),
-    }).drop("_v")
-    reason = (F.when(F.col("blank"), F.lit(EMPTY))
-              .when(~F.col("valid_json"), F.lit(UNPARSABLE))
-              .when(~F.col("has_fields"), F.lit(NO_FIELDS))
-              .when(~F.col("fits_schema"), F.lit(TYPE_MISMATCH)))
-    return checked.withColumn("reason", reason)
-
-
-def failing() -> F.Column:
-    """Rows of :func:`with_quarantine_reason` that fail any test."""
-    return (F.col("blank") | ~F.col("valid_json") | ~F.col("has_fields")
-            | ~F.col("fits_schema"))
-
-
-def quarantined(responses: DataFrame) -> DataFrame:
-    """One row per HTTP-200 response that fails validation: ``(response_id, movie_id,
-    reason)``. For large inputs prefer :func:`quarantine`, which writes the rows once."""
-    return (with_quarantine_reason(responses).filter(failing())
-            .select("response_id", "movie_id", "reason"))
+    ok = responses.filter(F.col("http_status") == 200).withColumn("_v", parsed("body"))
+    reason = (F.when(is_blank("body"), F.lit(EMPTY))
+              .when(~is_valid_json("body", F.col("_v")), F.lit(UNPARSABLE))
+              .when(~has_members("body"), F.lit(NO_FIELDS))
+              .when(~fits_raw_schema("_v"), F.lit(TYPE_MISMATCH)))
+    return ok.select("response_id", "movie_id", *keep,
+                     F.explode(F.array_compact(F.array(reason))).alias("reason")) \
+        .select("response_id", "movie_id", "reason", *keep)
 
 
 def quarantine(responses: DataFrame, path: str) -> DataFrame:
-    """Write the quarantined responses with their reason, test results and body to ``path``
-    (Parquet, replacing earlier content) and return the per-reason counts."""
-    bad = with_quarantine_reason(responses).filter(failing())
-    bad.write.mode("overwrite").parquet(path)
+    """Write the quarantined responses with their reason and body to ``path`` (Parquet, replacing
+    earlier content) and return the per-reason counts."""
+    quarantined(responses, ("body",)).write.mode("overwrite").parquet(path)
     spark = responses.sparkSession
     return spark.read.parquet(path).groupBy("reason").agg(F.count(F.lit(1)).alias("responses"))
