@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm._common import pieces
+
 # Comments and elements without readable text; an unclosed one runs to the end.
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|title)\b[^<>]*>"
                     r".*?(?:</\1\s*>|\Z)", re.I | re.S)
@@ -97,15 +99,16 @@ def derivative_records(responses: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for row in range(batch.num_rows):
-                given = [batch.column(n)[row].as_py() for n in names]
-                given[0] = given[0] or uuid.uuid5(
-                    uuid.NAMESPACE_URL, "\n".join([*given[1:3], digest(given[4].encode())])).urn
-                out = list(zip(*derive(*given)))
-                key = pa.array([batch.column("source_id")[row].as_py()] * 2,
-                               batch.column("source_id").type)
+            for part in pieces(batch, "payload"):
+                rows, given = [], batch.slice(part.start, part.stop - part.start)
+                for one in zip(*(given.column(n).to_pylist() for n in names)):
+                    record_id = one[0] or uuid.uuid5(
+                        uuid.NAMESPACE_URL, "\n".join([*one[1:3], digest(one[4].encode())])).urn
+                    rows += derive(record_id, *one[1:])
+                out = list(zip(*rows))
+                twice = pa.array([i // 2 for i in range(len(rows))], pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [key, *(pa.array(c, pa.string()) for c in out[:-1]),
+                    [given.column("source_id").take(twice), *(pa.array(c, pa.string()) for c in out[:-1]),
                      pa.array(out[-1], pa.int32())], names=columns)
 
     filled = [F.coalesce(F.col(n).cast("string"), F.lit("")).alias(n) for n in names]
