@@ -7,9 +7,10 @@ in a place with their *probability Jaccard similarity*. Bands of places pick can
 similarity is then computed exactly.
 
 Large groups of copies cost no pairs of their own: texts with equal words are one node, a band's
-texts are first compared with one of them, and only texts that are still in different classes
-are compared with each other. That comparison first looks at short sketches of the signatures, in
-blocks of bounded size, so that many texts around one common passage do not become pairs.
+texts are first compared with one of them, and only clusters of texts that are still in different
+classes are compared throughout. That comparison runs inside the tasks, in blocks of bounded size, and
+looks at short sketches of the signatures first, so that many texts around one common passage do not
+become pairs.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ BANDS, PLACES = 34, 7
 #: Pairs whose sketches agree in less of the places are dropped unseen: for a pair at the threshold
 #: that is seven standard deviations away.
 SKETCH_AGREEMENT = 0.6
-#: Texts of a band that are compared at a time.
-BLOCK = 2_048
+#: Clusters of more texts, or of more characters, are compared in blocks.
+BLOCK, BLOCK_CHARS = 256, 8_000_000
 
 
 def signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, texts: int,
@@ -131,41 +132,83 @@ def _digest(words: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(words.tobytes())
 
 
-def alike(members: DataFrame, only_best: bool = False) -> DataFrame:
-    """Pairs (a, b) of one key and different labels whose sketches agree well enough; with
-    ``only_best`` just the best partner of each text. ``members``: key, node, label, sketch, and
-    ``blocks``, into how many blocks the key is cut."""
+def links_between(texts: list[np.ndarray], sketch: np.ndarray, label: np.ndarray,
+                  block: np.ndarray) -> list[tuple[int, int]]:
+    """Similar pairs that join all classes of these texts (given as shingles) which any similar
+    pair joins. With texts of two blocks, only pairs across the blocks are looked at.
+
+    Counts of common shingles bound the similarity from above for a text and all others at once;
+    the exact one is computed where the bound reaches the threshold.
+    """
+    label, found = label.copy(), []
+    sizes = [len(t) for t in texts]
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    elements, element = np.unique(np.concatenate(texts), return_inverse=True)
+    entries, weight = np.unique(owner * len(elements) + element, return_counts=True)
+    owner, element = np.divmod(entries, len(elements))
+    weight = weight / np.asarray(sizes, float)[owner]
+    start = np.flatnonzero(np.diff(owner, prepend=-1))
+    ends = np.append(start, len(owner))
+    across = block.min() != block.max()
+    for i in range(len(texts)):
+        open_ = (label != label[i]) & (np.arange(len(texts)) > i)
+        if across:
+            open_ &= block != block[i]
+        near = np.flatnonzero(open_)
+        agreement = (sketch[near] == sketch[i]).mean(1)
+        enough = agreement >= SKETCH_AGREEMENT
+        near, agreement = near[enough], agreement[enough]
+        if not len(near):
+            continue
+        own = np.zeros(len(elements))
+        own[element[ends[i]:ends[i + 1]]] = weight[ends[i]:ends[i + 1]]
+        here = own[element]
+        common = np.add.reduceat(np.where(here > 0, np.maximum(here, weight), 0), start)
+        bound = common / (2 - np.add.reduceat(np.minimum(here, weight), start))
+        for j in near[np.argsort(-agreement, kind="stable")]:
+            if label[j] != label[i] and bound[j] >= THRESHOLD - 1e-9 \
+                    and probability_jaccard(texts[i], texts[j]) >= THRESHOLD:
+                found.append((i, int(j)))
+                label[label == label[j]] = label[i]
+    return found
+
+
+def missing_links(members: DataFrame) -> DataFrame:
+    """Similar pairs (a, b) that join different classes within a cluster. ``members``: cluster,
+    node, label, sketch, text.
+
+    A large cluster is cut into blocks, and each two blocks meet in a task of their own, so that
+    neither pairs of texts become rows nor a cluster has to fit into one task.
+    """
+    cut = members.groupBy("cluster").agg(F.greatest(
+        F.when(F.count("*") > BLOCK, F.ceil(F.sqrt(F.count("*")) / 3)).otherwise(F.lit(1)),
+        F.ceil(F.sum(F.length("text")) / BLOCK_CHARS)).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    met = members.withColumn("own", own).withColumn("other", F.explode(
+    met = members.join(cut, "cluster").withColumn("block", own).withColumn("other", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("group"),
-        "node", "label", "sketch")
-
-    def pairs(group: pa.Table) -> pa.RecordBatch:
-        node, label = (group.column(c).to_numpy() for c in ("node", "label"))
-        sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8) \
-            .reshape(len(node), -1)
-        found = [np.zeros((0, 2), np.int64)]
-        for i in range(len(node) - 1 if label.min() != label.max() else 0):
-            agreement = (sketch[i + 1:] == sketch[i]).mean(1) * (label[i + 1:] != label[i])
-            j = i + 1 + np.flatnonzero(agreement >= SKETCH_AGREEMENT)
-            if only_best and len(j):
-                j = i + 1 + agreement.argmax(keepdims=True)
-            found.append(np.stack([np.maximum(node[i], node[j]), np.minimum(node[i], node[j])], 1))
-        a, b = np.concatenate(found).T
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+        F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")).alias("group"),
+        "block", "node", "label", "sketch", "text")
 
     def run(batches):
-        held = None
+        hashes, held = Hashes(), None
+
+        def links(group: pa.Table) -> pa.RecordBatch:
+            node, label, block = (group.column(c).to_numpy() for c in ("node", "label", "block"))
+            sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8)
+            found = links_between([shingles(hashes.of(t.as_py())) for t in group.column("text")],
+                                  sketch.reshape(len(node), -1), label, block)
+            a, b = np.array(found, np.int64).reshape(-1, 2).T
+            return pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b])], names=["a", "b"])
+
         for batch in batches:
             rows = pa.Table.from_batches([batch])
             held = rows if held is None else pa.concat_tables([held, rows])
             cuts = np.flatnonzero(np.diff(held.column("group").to_numpy())) + 1
             for start, end in zip([0, *cuts], cuts):
-                yield pairs(held.slice(start, end - start))
+                yield links(held.slice(start, end - start))
             held = held.slice(cuts[-1] if len(cuts) else 0)
         if held is not None and len(held):
-            yield pairs(held)
+            yield links(held)
 
     return met.repartition("group").sortWithinPartitions("group").mapInArrow(run, "a long, b long")
 
@@ -217,9 +260,8 @@ def components(edges: DataFrame) -> DataFrame:
 def classes(keyed: DataFrame) -> DataFrame:
     """(row_id, doc_id, label): rows of one class have the same label."""
     texts = checkpointed(keyed.filter("words is not null").groupBy("words")
-                         .agg(F.min(F.struct("row_id", "bands", "sketch")).alias("one"))
-                         .select("words", F.col("one.row_id").alias("node"), "one.bands",
-                                 "one.sketch"))
+                         .agg(F.min(F.struct("row_id", "bands")).alias("one"))
+                         .select("words", F.col("one.row_id").alias("node"), "one.bands"))
     banded = texts.select("node", F.explode("bands").alias("key"))
     shared = banded.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("n")) \
         .filter("n > 1").drop("n")
@@ -228,19 +270,18 @@ def classes(keyed: DataFrame) -> DataFrame:
     edges = checkpointed(similar_pairs(first, keyed))
     labels = components(edges)
 
-    # Texts of one band that the comparison with its first text has left in different classes: the
-    # best partners first, as they bring most of a large group together, then all that is left.
-    for only_best in (True, False):
-        now = banded.join(labels, "node", "left").select(
-            "key", "node", F.coalesce("label", "node").alias("label"))
-        spread = now.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                        F.ceil(F.count("*") / BLOCK).alias("blocks")) \
-            .filter("low != high").select("key", "blocks")
-        now = now.join(spread, "key").join(texts.select("node", "sketch"), "node")
-        rest = checkpointed(alike(now, only_best).distinct().join(first, ["a", "b"], "anti"))
-        first = first.union(rest)
-        edges = checkpointed(edges.union(similar_pairs(rest, keyed)))
-        labels = components(edges)
+    # Texts of one band that the comparison with its first text has left in different classes.
+    now = banded.join(labels, "node", "left").select(
+        "key", "node", "b", F.coalesce("label", "node").alias("label"))
+    mixed = now.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
+        .filter("low != high").select("key")
+    mixed = checkpointed(now.join(mixed, "key").select("node", "b", "label").distinct())
+    clusters = components(mixed.select(F.col("node").alias("a"), "b")) \
+        .withColumnRenamed("label", "cluster")
+    members = checkpointed(mixed.select("node", "label").distinct().join(clusters, "node"))
+    members = keyed.select(F.col("row_id").alias("node"), "sketch", F.col("row.text").alias("text")) \
+        .join(join_side(members), "node")
+    labels = components(edges.union(missing_links(members)))
 
     of_words = texts.join(labels, "node", "left").select(
         "words", F.coalesce("label", "node").alias("label"))

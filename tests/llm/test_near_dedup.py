@@ -49,18 +49,33 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert sorted(left.collect()) == sorted(r for r in rows if r[0] in set(label))
 
 
-def test_blocks_find_all_pairs_that_agree(spark):
-    draw = np.random.default_rng(4)
-    base = draw.integers(0, 256, 238)
-    rows = [(i % 3, i, i % 5, bytes(np.where(draw.random(238) < i / 80, 0, base).astype("u1").tolist()))
-            for i in range(60)]
-    want = {(a[1], b[1]) for a in rows for b in rows
-            if a[1] > b[1] and a[0] == b[0] and a[2] != b[2]
-            and np.mean([x == y for x, y in zip(a[3], b[3])]) >= near_dedup.SKETCH_AGREEMENT}
-    table = spark.createDataFrame(rows, "key long, node long, label long, sketch binary")
-    for blocks in (1, 4):
-        found = near_dedup.alike(table.selectExpr("*", f"{blocks}L as blocks")).distinct().collect()
-        assert {tuple(r) for r in found} == want and want
+def test_blocks_join_what_all_pairs_join(spark, monkeypatch):
+    draw = random.Random(4)
+    base, rows = [f"w{i}" for i in range(60)], []
+    for i in range(90):
+        text = base[:]
+        for _ in range(i % 5):
+            text[draw.randrange(60)] = f"x{draw.randrange(10**6)}"
+        rows.append((i % 3, i, text + text[:i % 4]))
+    label = list(range(90))
+    for i in range(90):
+        for j in range(i % 3, i, 3):
+            if similarity(rows[i][2], rows[j][2]) >= 0.8:
+                label = [label[j] if x == label[i] else x for x in label]
+    want = {frozenset(i for i in range(90) if label[i] == x) for x in label}
+    hashes = Hashes()
+    _, sketches = near_dedup.band_keys([shingles(hashes.of(" ".join(t))) for *_, t in rows])
+    table = spark.createDataFrame(
+        [(c, i, i, " ".join(t), s.tobytes()) for (c, i, t), s in zip(rows, sketches)],
+        "cluster long, node long, label long, text string, sketch binary")
+    for block in (256, 10):
+        monkeypatch.setattr(near_dedup, "BLOCK", block)
+        found = list(range(90))
+        for a, b in near_dedup.missing_links(table).collect():
+            assert similarity(rows[a][2], rows[b][2]) >= 0.8 and a % 3 == b % 3
+            found = [found[a] if x == found[b] else x for x in found]
+        assert {frozenset(i for i in range(90) if found[i] == x) for x in found} == want
+    assert 3 < len(want) < 90
 
 
 def test_odd_rows(spark):
