@@ -31,22 +31,43 @@ MIN_AGREEMENT = 0.8
 GAP_COST, MAX_GAP = 0.05, 60
 #: A passage is followed beyond its seeds until disagreement outweighs by so much.
 DROP = 12
+#: Words on each side of a seed of which four bits are kept.
+SIDE = 16
 #: Characters read around a chain's seeds.
 MARGIN = 1_500
 SPLIT = re.compile(r"(\w+)")
 
 
-def seeds(text: str, hashes: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first word and first character of each seed of a text."""
+def seeds(text: str, hashes: Hashes) -> tuple[np.ndarray, ...]:
+    """Hash, first word and first character of each seed of a text, and the words before and after
+    it, nearest first, with four bits of each in one number."""
     parts = SPLIT.split(text)
-    runs = roll(hashes.of_words(parts[1::2]), SEED_WORDS)
+    words = hashes.of_words(parts[1::2])
+    runs = roll(words, SEED_WORDS)
     if not len(runs):
-        return runs, *np.zeros((2, 0), np.int64)
+        return runs, *np.zeros((4, 0), np.int64)
     width = min(SPACING, len(runs))
     near = np.lib.stride_tricks.sliding_window_view(runs, width)
     at = np.unique(near.argmin(1) + np.arange(len(near)))
     starts = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))[::2]
-    return runs[at], at, starts[at]
+    bits, step = np.pad(words & np.uint64(15), SIDE), np.arange(SIDE)
+    before, after = (np.bitwise_or.reduce(bits[SIDE + place] << (4 * step).astype(np.uint64), axis=1)
+                     .view(np.int64) for place in (at[:, None] - 1 - step,
+                                                   at[:, None] + SEED_WORDS + step))
+    return runs[at], at, starts[at], before, after
+
+
+def goes_on(words: F.Column, other: F.Column) -> F.Column:
+    """Whether two texts may go on alike from a seed for half of what a passage needs besides it.
+
+    That is more than SIDE words, and ``_beyond`` gives up within them once disagreement, which
+    counts twice, has outweighed by DROP. Words that agree have the same bits.
+    """
+    differ = words.bitwiseXOR(other)
+    for shift in (1, 2):
+        differ = differ.bitwiseOR(F.shiftrightunsigned(differ, shift))
+    same = SIDE - F.bit_count(differ.bitwiseAND(F.lit(0x1111111111111111)))
+    return same - 2 * (SIDE - same) >= -DROP
 
 
 def chains(matches: list[tuple[int, int]]) -> list[list[int]]:
@@ -137,13 +158,16 @@ def _stored(docs: DataFrame) -> DataFrame:
     """Write the texts once, each with a fixed ``row_id`` and its seeds."""
     def run(batches):
         hashes = Hashes()
-        kind = pa.struct([("seed", pa.int64()), ("word", pa.int32()), ("char", pa.int32())])
+        kind = pa.struct([("seed", pa.int64()), ("word", pa.int32()), ("char", pa.int32()),
+                          ("before", pa.int64()), ("after", pa.int64())])
         for batch in batches:
             found = [seeds(t.as_py(), hashes) for t in batch.column("text")]
-            keys, words, chars = (np.concatenate([np.zeros(0, t), *x]) for t, x in zip(
-                (np.uint64, np.int64, np.int64), zip(*found))) if found else np.zeros((3, 0), int)
+            keys, words, chars, before, after = (
+                np.concatenate([np.zeros(0, t), *x]) for t, x in zip(
+                    (np.uint64, *[np.int64] * 4), zip(*found))) if found else np.zeros((5, 0), int)
             flat = pa.StructArray.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(words, pa.int32()), pa.array(chars, pa.int32())],
+                [pa.array(keys.view(np.int64)), pa.array(words, pa.int32()),
+                 pa.array(chars, pa.int32()), pa.array(before), pa.array(after)],
                 fields=list(kind))
             offsets = np.cumsum([0, *(len(f[0]) for f in found)])
             yield pa.RecordBatch.from_arrays(
@@ -153,21 +177,24 @@ def _stored(docs: DataFrame) -> DataFrame:
     key = docs.schema["doc_id"].dataType.simpleString()
     path = scratch_path(docs.sparkSession, "seeds")
     docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(
-        run, f"doc_id {key}, text string, seeds array<struct<seed:long,word:int,char:int>>") \
+        run, f"doc_id {key}, text string, seeds "
+        "array<struct<seed:long,word:int,char:int,before:long,after:long>>") \
         .withColumn("row_id", F.monotonically_increasing_id()).write.mode("overwrite").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
 def chained_matches(stored: DataFrame) -> DataFrame:
     """Chains between a text and an earlier one: row_id, other_id, links (words and first
-    characters on both sides, in order)."""
+    characters on both sides, in order). A lone seed around which the texts differ is left out."""
     every = stored.select("row_id", F.explode("seeds").alias("s")).select("row_id", "s.*")
-    first = every.groupBy("seed").agg(F.min(F.struct("row_id", "word", "char")).alias("first"),
+    first = every.groupBy("seed").agg(F.min(F.struct("row_id", "word", "char", "before", "after")).alias("first"),
                                       F.count("*").alias("n")).filter("n > 1").drop("n")
     links = every.join(first, "seed").filter("row_id != first.row_id").select(
         "row_id", F.col("first.row_id").alias("other_id"),
         F.struct("word", F.col("first.word").alias("other_word"), "char",
-                 F.col("first.char").alias("other_char")).alias("link"))
+                 F.col("first.char").alias("other_char"),
+                 (goes_on(F.col("before"), F.col("first.before"))
+                  | goes_on(F.col("after"), F.col("first.after"))).alias("goes_on")).alias("link"))
     pairs = links.groupBy("row_id", "other_id").agg(F.collect_list("link").alias("links"))
     schema = pairs.schema
 
@@ -177,7 +204,8 @@ def chained_matches(stored: DataFrame) -> DataFrame:
             for row in batch.to_pylist():
                 links = row["links"]
                 for chain in chains([(x["word"], x["other_word"]) for x in links]):
-                    out.append({**row, "links": [links[i] for i in chain]})
+                    if len(chain) > 1 or links[chain[0]]["goes_on"]:
+                        out.append({**row, "links": [links[i] for i in chain]})
             yield pa.RecordBatch.from_pylist(out, schema=batch.schema)
 
     return pairs.mapInArrow(run, schema)
