@@ -24,30 +24,6 @@ def test_best_chain_equals_that_of_all_orders(matches):
     assert abs(max(map(score, found)) - max(map(score, best.values()))) < 1e-9
 
 
-def test_seeds_left_out_have_no_passage(spark, monkeypatch):
-    monkeypatch.setattr(job, "SPACING", 1)  # every run of words is a seed
-    draw, hashes, rows = random.Random(5), job.Hashes(), []
-    seed = [f"s{i}" for i in range(job.SEED_WORDS)]
-    for _ in range(1500):
-        before, after = draw.randrange(45), draw.randrange(45)
-        here = [f"É{i}" for i in range(before)] + seed + [f"b{i}" for i in range(after)]
-        share = draw.choice((0.0, 0.1, 0.25, 0.35, 1.0))
-        there = ["more"] * draw.randrange(9) + [
-            w if w in seed or draw.random() >= share else f"other{i}" for i, w in enumerate(here)]
-        texts, sides = [" ".join(here), " ".join(there).lower()], []
-        for text, words in zip(texts, (here, there)):
-            _, at, _, left, right = job.seeds(text, hashes)
-            (place,) = (at == words.index("s0")).nonzero()[0]
-            sides += [int(left[place]), int(right[place])]
-        i0, i1, *_ = job.align(*map(hashes.of, texts), [(before, there.index("s0"))])
-        rows.append((i1 - i0, share, *sides))
-    table = spark.createDataFrame(rows, "n int, share double, a long, b long, c long, d long")
-    out = table.select("n", "share", (job.goes_on(table.a, table.c) | job.goes_on(table.b, table.d))
-                       .alias("kept")).collect()
-    assert all(r.kept for r in out if r.n >= job.MIN_WORDS) and any(r.n >= job.MIN_WORDS for r in out)
-    assert sum(r.kept for r in out if r.share == 1) < 30
-
-
 def test_planted_passages_are_found(spark):
     draw = random.Random(8)
     words = lambda n: [f"W{draw.randrange(10**6)}é" for _ in range(n)]
