@@ -14,6 +14,7 @@ import datetime as dt
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from email.utils import parsedate_to_datetime
 from typing import Any, NamedTuple, Protocol
 
 import pandas as pd
@@ -25,13 +26,17 @@ from marquee.sources.landing import land_documents
 ATTEMPT_SCHEMA = ("request_id long, movie_id long, attempt int, http_status int, error string, "
                   "fetched_at timestamp, body string")
 
+#: Requests whose replies a task holds before it passes them on.
+CHUNK = 32
+
 
 @dataclass(frozen=True)
 class FetchPolicy:
     """Where and how to fetch: ``GET {base_url}/{id}`` with a bearer token.
 
     Up to ``retries`` retries after the first attempt, on the ``retry_statuses`` and on
-    connection errors and timeouts, waiting ``backoff_factor * 2 ** (attempt - 1)`` seconds.
+    connection errors and timeouts, waiting ``backoff_factor * 2 ** (attempt - 1)`` seconds, or
+    as long as the service asks for in ``Retry-After``.
     """
 
     base_url: str
@@ -56,11 +61,27 @@ class FetchPolicy:
 
 
 class Answer(NamedTuple):
-    """One reply: HTTP status (None when no answer came), body text and error text."""
+    """One reply: HTTP status (None when no answer came), body text, error text and the seconds
+    the service asks to wait before a retry."""
 
     status: int | None
     body: str | None
     error: str | None
+    retry_after: float | None = None
+
+
+def seconds_to_wait(retry_after: str | None) -> float | None:
+    """The wait a ``Retry-After`` header asks for, as seconds or as a date; None if unreadable."""
+    value = (retry_after or "").strip()
+    if value.isascii() and value.isdigit():
+        return float(value)
+    try:
+        until = parsedate_to_datetime(value)
+    except ValueError:
+        return None
+    if until.tzinfo is None:
+        until = until.replace(tzinfo=dt.timezone.utc)
+    return max(0.0, (until - dt.datetime.now(dt.timezone.utc)).total_seconds())
 
 
 class MovieClient(Protocol):
@@ -90,7 +111,7 @@ class HttpMovieClient:
         except self._requests.RequestException as exc:
             return Answer(None, None, type(exc).__name__)
         return Answer(r.status_code, r.text, None if r.status_code == 200
-                      else f"HTTP {r.status_code}")
+                      else f"HTTP {r.status_code}", seconds_to_wait(r.headers.get("Retry-After")))
 
     def close(self) -> None:
         self.session.close()
@@ -105,7 +126,8 @@ def _fetch_partition(policy: FetchPolicy, factory: ClientFactory,
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = factory(policy)
         try:
-            for pdf in batches:
+            for pdf in (whole.iloc[i:i + CHUNK] for whole in batches
+                        for i in range(0, len(whole), CHUNK)):
                 rows = []
                 for request in pdf.to_dict("records"):
                     for attempt in range(1, policy.retries + 2):
@@ -116,7 +138,8 @@ def _fetch_partition(policy: FetchPolicy, factory: ClientFactory,
                         retry = answer.status is None or answer.status in policy.retry_statuses
                         if not retry or attempt > policy.retries:
                             break
-                        sleep(policy.backoff_factor * (2 ** (attempt - 1)))
+                        sleep(policy.backoff_factor * (2 ** (attempt - 1))
+                              if answer.retry_after is None else answer.retry_after)
                 yield pd.DataFrame(rows, columns=["request_id", "movie_id", "attempt",
                                                   "http_status", "error", "fetched_at", "body"])
         finally:

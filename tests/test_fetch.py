@@ -2,9 +2,11 @@
 
 import sys
 
+import pandas as pd
 import pytest
 from pyspark import cloudpickle
 
+from marquee.sources import fetch
 from marquee.sources.fetch import Answer, FetchPolicy, fetch_movies
 
 # The scripted client lives in this test module, which the Python workers cannot import.
@@ -59,3 +61,24 @@ def test_policy_needs_url_and_token(spark, url, token):
 
 def test_policy_hides_the_token():
     assert "secret" not in repr(FetchPolicy("https://x", "secret"))
+
+
+def test_waits_as_asked_and_passes_replies_on_in_chunks():
+    class Throttled(ScriptedClient):
+        def get(self, movie_id, attempt, request):
+            if movie_id or attempt > 2:
+                return Answer(200, "{}", None)
+            return Answer(429, None, "HTTP 429", 7.0 if attempt == 1 else None)
+
+    waits, policy = [], FetchPolicy("https://movies.invalid", "token")
+    run = fetch._fetch_partition(policy, Throttled, waits.append)
+    requests = pd.DataFrame({"request_id": range(100), "movie_id": range(100)})
+    sizes = [len(out) for out in run(iter([requests]))]
+    assert waits == [7.0, 0.6]
+    assert sizes == [fetch.CHUNK + 2, fetch.CHUNK, fetch.CHUNK, 100 - 3 * fetch.CHUNK]
+
+
+@pytest.mark.parametrize("header,seconds", [
+    ("120", 120), (" 0 ", 0), ("Wed, 21 Oct 2015 07:28:00 GMT", 0), (None, None), ("soon", None)])
+def test_retry_after_header(header, seconds):
+    assert fetch.seconds_to_wait(header) == seconds
