@@ -33,20 +33,41 @@ GAP_COST, MAX_GAP = 0.05, 60
 DROP = 12
 #: Characters read around a chain's seeds.
 MARGIN = 1_500
+#: Words on each side of a lone seed whose marks tell whether a passage can be long enough: those
+#: that a passage needs besides the seed, and room for the disagreement that ends it.
+AROUND = MIN_WORDS - SEED_WORDS + DROP
 SPLIT = re.compile(r"(\w+)")
 
 
-def seeds(text: str, hashes: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first word and first character of each seed of a text."""
+def _thinned(keys: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+    """Without seeds that lie between two equal ones no further apart than ``width``: a word said a
+    thousand times over would otherwise be a seed at each place."""
+    if not (keys[1:] == keys[:-1]).any():
+        return at
+    kept = [0]
+    for k in range(1, len(at)):
+        last = kept[-1]
+        if k + 1 == len(at) or not (keys[last] == keys[k] == keys[k + 1] and at[k + 1] - at[last] <= width):
+            kept.append(k)
+    return at[kept]
+
+
+def seeds(text: str, hashes: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes]:
+    """Hash, first word and first character of each seed of a text, and the text's marks: one byte
+    (never zero) for each word, between AROUND zeros on both sides."""
     parts = SPLIT.split(text)
-    runs = roll(hashes.of_words(parts[1::2]), SEED_WORDS)
+    words = hashes.of_words(parts[1::2])
+    edge = bytes(AROUND)
+    marks = edge + (words % np.uint64(255) + np.uint64(1)).astype(np.uint8).tobytes() + edge
+    runs = roll(words, SEED_WORDS)
     if not len(runs):
-        return runs, *np.zeros((2, 0), np.int64)
+        return runs, *np.zeros((2, 0), np.int64), marks
     width = min(SPACING, len(runs))
     near = np.lib.stride_tricks.sliding_window_view(runs, width)
     at = np.unique(near.argmin(1) + np.arange(len(near)))
+    at = _thinned(runs[at], at, width)
     starts = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))[::2]
-    return runs[at], at, starts[at]
+    return runs[at], at, starts[at], marks
 
 
 def chains(matches: list[tuple[int, int]]) -> list[list[int]]:
@@ -134,26 +155,29 @@ def align(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]]) -> tuple[i
 
 
 def _stored(docs: DataFrame) -> DataFrame:
-    """Write the texts once, each with a fixed ``row_id`` and its seeds."""
+    """Write the texts once, each with a fixed ``row_id``, its seeds and marks."""
     def run(batches):
         hashes = Hashes()
         kind = pa.struct([("seed", pa.int64()), ("word", pa.int32()), ("char", pa.int32())])
         for batch in batches:
             found = [seeds(t.as_py(), hashes) for t in batch.column("text")]
             keys, words, chars = (np.concatenate([np.zeros(0, t), *x]) for t, x in zip(
-                (np.uint64, np.int64, np.int64), zip(*found))) if found else np.zeros((3, 0), int)
+                (np.uint64, np.int64, np.int64), zip(*(f[:3] for f in found)))) \
+                if found else np.zeros((3, 0), int)
             flat = pa.StructArray.from_arrays(
                 [pa.array(keys.view(np.int64)), pa.array(words, pa.int32()), pa.array(chars, pa.int32())],
                 fields=list(kind))
             offsets = np.cumsum([0, *(len(f[0]) for f in found)])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat)],
-                names=["doc_id", "text", "seeds"])
+                [*batch.columns, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat),
+                 pa.array([f[3] for f in found], pa.binary())],
+                names=["doc_id", "text", "seeds", "marks"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
     path = scratch_path(docs.sparkSession, "seeds")
     docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(
-        run, f"doc_id {key}, text string, seeds array<struct<seed:long,word:int,char:int>>") \
+        run, f"doc_id {key}, text string, seeds array<struct<seed:long,word:int,char:int>>, "
+             "marks binary") \
         .withColumn("row_id", F.monotonically_increasing_id()).write.mode("overwrite").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
@@ -183,6 +207,46 @@ def chained_matches(stored: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, schema)
 
 
+def _reach(same: np.ndarray) -> np.ndarray:
+    """What ``_beyond`` finds at most in each row, or AROUND where the row ends too early to tell."""
+    total = np.cumsum(np.where(same, 1, -2), axis=1)
+    over = np.logical_or.accumulate(np.maximum.accumulate(np.maximum(total, 0), axis=1) - total > DROP, axis=1)
+    total[over] = 0
+    return np.where(over[:, -1], np.where(total.max(1) > 0, total.argmax(1) + 1, 0), AROUND)
+
+
+def possible_passage(here: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """Whether a lone seed can lie in a passage of MIN_WORDS, by the marks around it in both texts.
+
+    Equal words have equal marks, so a passage is never longer than the marks say."""
+    same = (here == there) & (here > 0)
+    return _reach(same[:, :AROUND][:, ::-1]) + SEED_WORDS + _reach(same[:, -AROUND:]) >= MIN_WORDS
+
+
+def without_short_lines(found: DataFrame, stored: DataFrame) -> DataFrame:
+    """Chains without the lone seeds of shared lines that are too short to be passages.
+
+    These are most chains of a collection with common lines. The marks take a sixth of the room of
+    the texts, so the texts are joined only to what is left."""
+    def around(word: str) -> F.Column:
+        return F.substring("marks", F.col("links")[0][word] + 1, 2 * AROUND + SEED_WORDS)
+
+    marks, names = stored.select("row_id", "marks"), found.columns
+    lone = found.filter(F.size("links") == 1)
+    here = lone.join(marks, "row_id").select(*names, around("word").alias("here"))
+    both = here.join(marks.withColumnRenamed("row_id", "other_id"), "other_id") \
+        .select(*names, "here", around("other_word").alias("there"))
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                here, there = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8)
+                               .reshape(batch.num_rows, -1) for c in ("here", "there"))
+                yield batch.select(names).filter(pa.array(possible_passage(here, there)))
+
+    return found.filter(F.size("links") > 1).unionByName(both.mapInArrow(run, found.schema))
+
+
 def fuzzy_passages(docs: DataFrame) -> DataFrame:
     """Passages of 50 words or more that a document shares, up to small changes, with an earlier
     one (earlier in the order of processing; copies of a passage share the first).
@@ -192,7 +256,7 @@ def fuzzy_passages(docs: DataFrame) -> DataFrame:
     words have no passages; repeated rows share their whole text.
     """
     stored = _stored(docs)
-    found = checkpointed(chained_matches(stored))
+    found = checkpointed(without_short_lines(checkpointed(chained_matches(stored)), stored))
     ids = checkpointed(found.select(F.explode(F.array("row_id", "other_id")).alias("row_id")).distinct())
     texts = stored.select("row_id", "doc_id", "text").join(join_side(ids), "row_id")
 

@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -24,6 +25,35 @@ def test_best_chain_equals_that_of_all_orders(matches):
     assert abs(max(map(score, found)) - max(map(score, best.values()))) < 1e-9
 
 
+def test_every_stretch_has_a_seed_and_loops_have_few():
+    draw = random.Random(2)
+    for period in (1, 2, 7, 19, 33, 500):
+        loop = [f"w{draw.randrange(1000)}" for _ in range(period)]
+        _, at, *_ = job.seeds(" ".join((loop * 500)[:500]), job.Hashes())
+        edges = [-1, *at, 500 - job.SEED_WORDS + 1]
+        assert all(b - a <= job.SPACING for a, b in zip(edges, edges[1:]))
+        assert len(at) < 80
+
+
+def test_marks_lose_no_passage():
+    draw, kept = np.random.default_rng(4), 0
+    for _ in range(2000):
+        a = draw.integers(0, 2**63, draw.integers(6, 300)).astype(np.uint64)
+        at = int(draw.integers(0, len(a) - 5))
+        lead, tail = draw.integers(0, 70, 2)
+        b = np.where(draw.random(len(a)) < draw.choice([0, 0.1, 0.2]), a + np.uint64(1), a)
+        b[:max(0, at - lead)] += np.uint64(1)
+        b[at + 6 + tail:] += np.uint64(1)
+        b[at:at + 6] = a[at:at + 6]
+        marks = [np.pad((x % np.uint64(255) + np.uint64(1)).astype(np.uint8), job.AROUND)
+                 [None, at:at + 2 * job.AROUND + 6] for x in (a, b)]
+        first, end, *_ = job.align(a, b, [(at, at)])
+        possible = bool(job.possible_passage(*marks)[0])
+        assert possible or end - first < job.MIN_WORDS
+        kept += possible
+    assert 200 < kept < 1500
+
+
 def test_planted_passages_are_found(spark):
     draw = random.Random(8)
     words = lambda n: [f"W{draw.randrange(10**6)}é" for _ in range(n)]
