@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.schemas import RAW_MOVIE_SCHEMA
+from marquee.schemas import RAW_JSON_SCHEMA, RAW_MOVIE_SCHEMA
 
 # JSON value kinds a declared field accepts, as named by schema_of_variant.
 _END = "#end"
@@ -93,3 +93,16 @@ def fits_raw_schema(variant: Column | str) -> Column:
     # One array element per field: the generated code is split per element into small
     # methods the JIT compiles, where one long AND chain would be a single huge method.
     return F.forall(F.array(*checks), lambda ok: ok)
+
+
+def raw_movie_fields(record: str = "") -> list[Column]:
+    """The columns of the raw movie schema from a record read with ``RAW_JSON_SCHEMA`` (a struct
+    column, or the row itself). A top-level text field that holds anything but text is NULL."""
+    out = []
+    for field in RAW_JSON_SCHEMA:
+        value = F.col(f"{record}.{field.name}" if record else field.name)
+        if isinstance(field.dataType, T.VariantType):
+            value = F.when(F.schema_of_variant(value) == "STRING",
+                           F.try_variant_get(value, "$", "string"))
+        out.append(value.alias(field.name))
+    return out

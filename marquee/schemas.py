@@ -66,6 +66,11 @@ RAW_MOVIE_SCHEMA = _struct(
 
 RAW_FIELDS: list[str] = RAW_MOVIE_SCHEMA.fieldNames()
 
+# The same record as it is read from JSON: text fields are variants, which still tell text from
+# numbers and booleans. A string field would take those as text.
+RAW_JSON_SCHEMA = _struct(*[(f.name, T.VariantType() if f.dataType == S else f.dataType)
+                            for f in RAW_MOVIE_SCHEMA])
+
 # The clean catalog: one row per released movie, 22 columns in this order.
 CLEAN_MOVIE_SCHEMA = _struct(
     ("id", L),

@@ -11,9 +11,10 @@ from marquee.functions.json import (
     is_blank,
     is_valid_json,
     parsed,
+    raw_movie_fields,
     usable_body,
 )
-from marquee.schemas import RAW_MOVIE_SCHEMA
+from marquee.schemas import RAW_JSON_SCHEMA
 
 EMPTY = "empty"
 UNPARSABLE = "unparsable"
@@ -54,8 +55,8 @@ def parse_documents(docs: DataFrame, column: str = "line",
     """Read landed document lines with the raw schema, permissively: a mistyped field is
     NULL. Columns named in ``keep`` (by default ``response_id``) are carried in front."""
     keep = [c for c in keep if c in docs.columns]
-    parsed = F.from_json(F.col(column), RAW_MOVIE_SCHEMA, {"mode": "PERMISSIVE"})
-    return docs.select(*keep, parsed.alias("_doc")).select(*keep, "_doc.*")
+    parsed = F.from_json(F.col(column), RAW_JSON_SCHEMA, {"mode": "PERMISSIVE"})
+    return docs.select(*keep, parsed.alias("_doc")).select(*keep, *raw_movie_fields("_doc"))
 
 
 def quarantined(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

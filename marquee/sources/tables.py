@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.functions.json import raw_movie_fields
 from marquee.schemas import (
     CLEAN_MOVIE_SCHEMA,
     FETCH_REQUESTS_SCHEMA,
     FETCH_RESPONSES_SCHEMA,
+    RAW_JSON_SCHEMA,
     RAW_MOVIE_SCHEMA,
 )
 
@@ -50,7 +52,8 @@ def read_raw_json(spark: SparkSession, path: str) -> DataFrame:
     A mistyped field reads as NULL, a line that does not parse becomes an all-NULL row, and
     unknown fields and blank lines are ignored.
     """
-    return spark.read.schema(RAW_MOVIE_SCHEMA).option("mode", "PERMISSIVE").json(path)
+    return spark.read.schema(RAW_JSON_SCHEMA).option("mode", "PERMISSIVE").json(path) \
+        .select(*raw_movie_fields())
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:

@@ -7,8 +7,10 @@ import json
 
 import pytest
 
-from marquee.sources.landing import land_documents, quarantined, usable_documents
+from marquee.schemas import RAW_MOVIE_SCHEMA
+from marquee.sources.landing import land_documents, parse_documents, quarantined, usable_documents
 from marquee.sources.sinks import VersionedTable, write_kpi
+from marquee.sources.tables import read_raw_json
 
 BODIES = {
     1: (200, '{"id": 1, "title": "Fine", "genres": [{"id": 1, "name": "Drama"}]}', None),
@@ -87,3 +89,16 @@ def test_versioned_table_merge_is_idempotent(spark, tmp_path):
     table.merge(updates)
     assert once == sorted(tuple(r) for r in table.read().collect()) == [
         (1, "a"), (2, "B"), (3, "c")]
+
+
+def test_text_fields_take_text_only(spark, tmp_path):
+    lines = ['{"id": 1, "title": 123, "status": true, "overview": {"a": 1}, "tagline": null}',
+             '{"id": 2, "title": "123", "status": "Released", "overview": "a \\"b\\" \\u00e9"}', '{"id": 3, "ti']
+    docs = spark.createDataFrame([(x,) for x in lines], "line string")
+    docs.write.text(str(tmp_path / "landed"))
+    columns = ["id", "title", "status", "overview", "tagline"]
+    for df in (read_raw_json(spark, str(tmp_path / "landed")), parse_documents(docs)):
+        assert df.schema == RAW_MOVIE_SCHEMA
+        found = {tuple(r) for r in df.filter("id < 3").select(columns).collect()}
+        assert found == {(1, None, None, None, None), (2, "123", "Released", 'a "b" é', None)}
+        assert df.count() == 3
