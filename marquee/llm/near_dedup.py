@@ -102,7 +102,7 @@ def keyed_documents(docs: DataFrame) -> DataFrame:
         hashes = Hashes()
         for whole in batches:
             text = whole.column(0).field("text")
-            for part in pieces(pa.RecordBatch.from_arrays([text], ["text"]), "text"):
+            for part in pieces(pa.RecordBatch.from_arrays([text], ["text"]), "text", 1_000_000):
                 batch = whole.slice(part.start, part.stop - part.start)
                 words = [hashes.of(t.as_py() or "")
                          for t in text.slice(part.start, part.stop - part.start)]

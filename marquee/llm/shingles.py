@@ -9,7 +9,7 @@ import xxhash
 
 WORD = re.compile(r"\w+")
 SHINGLE_WORDS = 5
-KEPT_WORDS = 400_000
+KEPT_WORDS = 100_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
