@@ -22,16 +22,17 @@ from marquee.llm._common import checkpointed, read_table
 @dataclass(frozen=True)
 class Search:
     """``sample`` vectors fit the centres, one list for each ``per_list`` vectors but at most
-    ``lists``; a query looks into ``probed`` of them, and not less than one in ``share``. A list is
-    compared in blocks of ``block`` vectors and ``queries`` queries. ``columns`` are read at a
-    time, and ``caution`` widens the test."""
+    ``lists``; a query looks into ``probed`` of them, and not less than ``share`` of all: where
+    vectors are spread evenly in all directions, neighbours lie in many lists. A list is compared
+    in blocks of ``block`` vectors and ``queries`` queries. ``columns`` are read at a time, and
+    ``caution`` widens the test."""
 
     neighbours: int = 5
     sample: int = 20_000
     per_list: int = 250
-    lists: int = 2_048
+    lists: int = 128
     probed: int = 24
-    share: int = 4
+    share: float = 0.67
     block: int = 2_048
     queries: int = 256
     columns: int = 16
@@ -129,7 +130,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, how: Search = Sea
     lists = int(np.clip(total // how.per_list, 1, min(how.lists, len(sample))))
     centres = spark.sparkContext.broadcast(
         fit_centres(unit(as_matrix(sample.column(0))), lists, how.seed))
-    probed = min(lists, max(how.probed, lists // how.share))
+    probed = min(lists, max(how.probed, int(np.ceil(lists * how.share))))
 
     def dealt(rows: DataFrame, places: int) -> DataFrame:
         """``rows`` with the ``places`` nearest lists of each."""

@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from marquee.llm import nearest
@@ -30,6 +31,17 @@ def test_recall_on_stored_embeddings(spark):
     assert all(abs(r.score - true[r.query_id, r.vec_id]) < 1e-12 for r in hits)
 
 
+def test_recall_where_not_all_lists_are_probed(spark):
+    x = np.random.default_rng(6).normal(size=(20_000, 64))
+    ids = np.arange(len(x))
+    table = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": list(x)}))
+    out = nearest.nearest_neighbours(table, F.col("vec_id") % 50 == 0).collect()
+    want = brute_force(ids, x, ids[::50])
+    true = {(q, i) for q, found in want.items() for i, _ in found}
+    assert len(out) == len(true) == 2_000
+    assert len(true & {(r.query_id, r.vec_id) for r in out}) >= 0.9 * len(true)
+
+
 def test_ties_blocks_and_odd_vectors(spark):
     draw = np.random.default_rng(1)
     x = draw.normal(size=(300, 8)).round(1)
