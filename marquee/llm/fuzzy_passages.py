@@ -2,7 +2,9 @@
 
 Of every stretch of words the run of six with the least hash is a seed. Each seed is matched with
 its first occurrence in the collection, so that a passage in a thousand documents gives a thousand
-matches and not half a million. The matches of two documents that keep their order are chained: a
+matches and not half a million. Longer runs are matched in the same way: where earlier texts hold
+short parts of a passage, the seeds lead to those, and the longer runs to the first text that holds
+more of it. The matches of two documents that keep their order are chained: a
 Fenwick tree finds for each match the best chain before it in both texts, less a cost for the gap.
 Chains are then aligned on the words themselves, which finds where the passage begins and ends and
 how much of it agrees.
@@ -15,7 +17,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm._common import checkpointed, join_side, read_table, text_or_empty
@@ -27,14 +29,16 @@ SEED_WORDS = 6
 SPACING = 20
 MIN_WORDS = 50
 MIN_AGREEMENT = 0.8
+#: Further runs to choose from, as (words, spacing); the longest fit into the shortest passage.
+CLOSE = ((14, 10), (39, 12))
 #: What a word skipped in either text takes from a chain, and the longest gap within one.
 GAP_COST, MAX_GAP = 0.05, 60
 #: A passage is followed beyond its seeds until disagreement outweighs by so much.
 DROP = 12
 #: Characters read around a chain's seeds.
 MARGIN = 1_500
-#: Words on each side of a lone seed whose marks tell whether a passage can be long enough: those
-#: that a passage needs besides the seed, and room for the disagreement that ends it.
+#: Words on each side of a short chain whose marks tell whether a passage can be long enough: those
+#: that a passage needs besides a seed, and room for the disagreement that ends it.
 AROUND = MIN_WORDS - SEED_WORDS + DROP
 SPLIT = re.compile(r"(\w+)")
 
@@ -52,9 +56,26 @@ def _thinned(keys: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
     return at[kept]
 
 
-def seeds(text: str, hashes: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes]:
+def _outside_loops(keys: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Which runs do not have an equal one less than a passage before and another one after them."""
+    order = np.lexsort((at, keys))
+    near = (np.diff(at[order]) < MIN_WORDS) & (keys[order][1:] == keys[order][:-1])
+    out = np.ones(len(at), bool)
+    out[order[1:-1]] = ~(near[:-1] & near[1:])
+    return out
+
+
+def _least(runs: np.ndarray, spacing: int) -> np.ndarray:
+    """Places of the least of every ``spacing`` successive runs."""
+    near = np.lib.stride_tricks.sliding_window_view(runs, min(spacing, len(runs)))
+    return np.unique(near.argmin(1) + np.arange(len(near)))
+
+
+def seeds(text: str, hashes: Hashes, more: tuple[tuple[int, int], ...] = ()
+          ) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes]:
     """Hash, first word and first character of each seed of a text, and the text's marks: one byte
-    (never zero) for each word, between AROUND zeros on both sides."""
+    (never zero) for each word, between AROUND zeros on both sides. ``more`` adds runs of other
+    lengths and spacings, but not within loops."""
     parts = SPLIT.split(text)
     words = hashes.of_words(parts[1::2])
     edge = bytes(AROUND)
@@ -62,12 +83,19 @@ def seeds(text: str, hashes: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray
     runs = roll(words, SEED_WORDS)
     if not len(runs):
         return runs, *np.zeros((2, 0), np.int64), marks
-    width = min(SPACING, len(runs))
-    near = np.lib.stride_tricks.sliding_window_view(runs, width)
-    at = np.unique(near.argmin(1) + np.arange(len(near)))
-    at = _thinned(runs[at], at, width)
+    at = _least(runs, SPACING)
+    at = _thinned(runs[at], at, min(SPACING, len(runs)))
+    keys = runs[at]
+    for length, spacing in more:
+        longer = runs if length == SEED_WORDS else roll(words, length)
+        if len(longer):
+            places = _least(longer, spacing)
+            places = places[_outside_loops(longer[places], places)]
+            if length == SEED_WORDS:
+                places = np.setdiff1d(places, at)
+            keys, at = np.concatenate([keys, longer[places]]), np.concatenate([at, places])
     starts = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))[::2]
-    return runs[at], at, starts[at], marks
+    return keys, at, starts[at], marks
 
 
 def chains(matches: list[tuple[int, int]]) -> list[list[int]]:
@@ -160,7 +188,7 @@ def _stored(docs: DataFrame) -> DataFrame:
         hashes = Hashes()
         kind = pa.struct([("seed", pa.int64()), ("word", pa.int32()), ("char", pa.int32())])
         for batch in batches:
-            found = [seeds(t.as_py(), hashes) for t in batch.column("text")]
+            found = [seeds(t.as_py(), hashes, CLOSE) for t in batch.column("text")]
             keys, words, chars = (np.concatenate([np.zeros(0, t), *x]) for t, x in zip(
                 (np.uint64, np.int64, np.int64), zip(*(f[:3] for f in found)))) \
                 if found else np.zeros((3, 0), int)
@@ -186,25 +214,43 @@ def chained_matches(stored: DataFrame) -> DataFrame:
     """Chains between a text and an earlier one: row_id, other_id, links (words and first
     characters on both sides, in order)."""
     every = stored.select("row_id", F.explode("seeds").alias("s")).select("row_id", "s.*")
-    first = every.groupBy("seed").agg(F.min(F.struct("row_id", "word", "char")).alias("first"),
-                                      F.count("*").alias("n")).filter("n > 1").drop("n")
-    links = every.join(first, "seed").filter("row_id != first.row_id").select(
+    earlier = Window.partitionBy("seed").orderBy("row_id", "word") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    links = every.withColumn("first", F.first(F.struct("row_id", "word", "char")).over(earlier)) \
+        .filter("row_id != first.row_id").select(
         "row_id", F.col("first.row_id").alias("other_id"),
         F.struct("word", F.col("first.word").alias("other_word"), "char",
                  F.col("first.char").alias("other_char")).alias("link"))
-    pairs = links.groupBy("row_id", "other_id").agg(F.collect_list("link").alias("links"))
-    schema = pairs.schema
+    pairs = links.groupBy("row_id", "other_id").agg(F.collect_set("link").alias("links"))
 
     def run(batches):
         for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                links = row["links"]
-                for chain in chains([(x["word"], x["other_word"]) for x in links]):
-                    out.append({**row, "links": [links[i] for i in chain]})
-            yield pa.RecordBatch.from_pylist(out, schema=batch.schema)
+            links = batch.column("links")
+            flat, ends = links.flatten(), np.cumsum([0, *links.value_lengths().to_pylist()])
+            here, there = (flat.field(k).to_numpy() for k in (0, 1))
+            rows, places, sizes = [], [np.zeros(0, np.int64)], [0]
+            for row, (start, end) in enumerate(zip(ends, ends[1:])):
+                for chain in _chains_of(here[start:end], there[start:end]):
+                    rows.append(row)
+                    places.append(start + np.asarray(chain))
+                    sizes.append(len(chain))
+            chained = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()),
+                                               flat.take(pa.array(np.concatenate(places))))
+            ids = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row_id").take(ids), batch.column("other_id").take(ids), chained],
+                names=["row_id", "other_id", "links"])
+
+    return pairs.mapInArrow(run, pairs.schema)
 
-    return pairs.mapInArrow(run, schema)
+
+def _chains_of(here: np.ndarray, there: np.ndarray) -> list:
+    """``chains``; matches at one distance without long gaps are a single chain."""
+    order = np.argsort(here, kind="stable")
+    gaps = np.diff(here[order])
+    if (here - there == here[0] - there[0]).all() and ((gaps > 0) & (gaps < MAX_GAP)).all():
+        return [order]
+    return chains(list(zip(here.tolist(), there.tolist())))
 
 
 def _reach(same: np.ndarray) -> np.ndarray:
@@ -215,36 +261,45 @@ def _reach(same: np.ndarray) -> np.ndarray:
     return np.where(over[:, -1], np.where(total.max(1) > 0, total.argmax(1) + 1, 0), AROUND)
 
 
-def possible_passage(here: np.ndarray, there: np.ndarray) -> np.ndarray:
-    """Whether a lone seed can lie in a passage of MIN_WORDS, by the marks around it in both texts.
+def possible_passage(here: np.ndarray, there: np.ndarray, between: int | np.ndarray = SEED_WORDS
+                     ) -> np.ndarray:
+    """Whether a chain of ``between`` words can lie in a passage of MIN_WORDS, by the marks around
+    it in both texts.
 
     Equal words have equal marks, so a passage is never longer than the marks say."""
     same = (here == there) & (here > 0)
-    return _reach(same[:, :AROUND][:, ::-1]) + SEED_WORDS + _reach(same[:, -AROUND:]) >= MIN_WORDS
+    return _reach(same[:, :AROUND][:, ::-1]) + between + _reach(same[:, -AROUND:]) >= MIN_WORDS
 
 
 def without_short_lines(found: DataFrame, stored: DataFrame) -> DataFrame:
-    """Chains without the lone seeds of shared lines that are too short to be passages.
+    """Chains without those of shared lines that are too short to be passages.
 
     These are most chains of a collection with common lines. The marks take a sixth of the room of
-    the texts, so the texts are joined only to what is left."""
+    the texts, so the texts are joined only to what is left. Only chains without shifted words are
+    looked at: there the passage goes on from the ends of the chain."""
+    first, last = F.col("links")[0], F.element_at("links", -1)
+    between = last["word"] - first["word"] + SEED_WORDS
+    short = (between < MIN_WORDS) & F.forall(
+        "links", lambda x: x["word"] - x["other_word"] == first["word"] - first["other_word"])
+
     def around(word: str) -> F.Column:
-        return F.substring("marks", F.col("links")[0][word] + 1, 2 * AROUND + SEED_WORDS)
+        return F.concat(F.substring("marks", first[word] + 1, AROUND),
+                        F.substring("marks", last[word] + SEED_WORDS + AROUND + 1, AROUND))
 
     marks, names = stored.select("row_id", "marks"), found.columns
-    lone = found.filter(F.size("links") == 1)
-    here = lone.join(marks, "row_id").select(*names, around("word").alias("here"))
+    here = found.filter(short).join(marks, "row_id").select(*names, around("word").alias("here"))
     both = here.join(marks.withColumnRenamed("row_id", "other_id"), "other_id") \
-        .select(*names, "here", around("other_word").alias("there"))
+        .select(*names, "here", around("other_word").alias("there"), between.alias("between"))
 
     def run(batches):
         for batch in batches:
             if batch.num_rows:
                 here, there = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8)
                                .reshape(batch.num_rows, -1) for c in ("here", "there"))
-                yield batch.select(names).filter(pa.array(possible_passage(here, there)))
+                possible = possible_passage(here, there, batch.column("between").to_numpy())
+                yield batch.select(names).filter(pa.array(possible))
 
-    return found.filter(F.size("links") > 1).unionByName(both.mapInArrow(run, found.schema))
+    return found.filter(~short).unionByName(both.mapInArrow(run, found.schema))
 
 
 def fuzzy_passages(docs: DataFrame) -> DataFrame:

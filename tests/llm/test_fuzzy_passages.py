@@ -83,6 +83,18 @@ def test_planted_passages_are_found(spark):
     assert whole >= set(range(20)) and len(whole) >= 54
 
 
+def test_passage_whose_parts_stand_in_earlier_texts(spark):
+    draw, rows = random.Random(7), []
+    words = lambda n: [f"w{draw.randrange(10**9)}" for _ in range(n)]
+    for i in range(60):
+        passage, more = words(80), (0, 3, 5)[i % 3]
+        for k, part in enumerate((passage[:40 + more], passage[40 - more:], passage, passage)):
+            rows.append((4 * i + k, " ".join(words(30) + part + words(30))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = {(r.doc_id, r.other_id): r.n_words for r in job.fuzzy_passages(docs).collect()}
+    assert found == {(4 * i + 3, 4 * i + 2): 80 for i in range(60)}
+
+
 def test_odd_rows(spark):
     text = " ".join(f"w{i}" for i in range(70))
     docs = spark.createDataFrame([(None, text), (None, text), (1, None), (2, ""), (3, "a b"), (3, text[:90])],
