@@ -29,8 +29,12 @@ SEED_WORDS = 6
 SPACING = 20
 MIN_WORDS = 50
 MIN_AGREEMENT = 0.8
-#: Further runs to choose from, as (words, spacing); the longest fit into the shortest passage.
-CLOSE = ((14, 10), (39, 12))
+#: Further runs to choose from, as (words, spacing). Runs of six words are so close that copies of a
+#: passage with every fifth word changed still share one; the longest fit into the shortest passage.
+CLOSE = ((SEED_WORDS, 5), (14, 10), (39, 12))
+#: Seeds are first counted by 28 bits of their hash, in pieces of 22 bits: what falls alone into its
+#: place has no match and need not be shuffled.
+PLACE_BITS, PIECE_BITS = 28, 22
 #: What a word skipped in either text takes from a chain, and the longest gap within one.
 GAP_COST, MAX_GAP = 0.05, 60
 #: A passage is followed beyond its seeds until disagreement outweighs by so much.
@@ -94,6 +98,8 @@ def seeds(text: str, hashes: Hashes, more: tuple[tuple[int, int], ...] = ()
             if length == SEED_WORDS:
                 places = np.setdiff1d(places, at)
             keys, at = np.concatenate([keys, longer[places]]), np.concatenate([at, places])
+    order = np.argsort(at, kind="stable")
+    keys, at = keys[order], at[order]
     starts = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))[::2]
     return keys, at, starts[at], marks
 
@@ -183,14 +189,16 @@ def align(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]]) -> tuple[i
 
 
 def _stored(docs: DataFrame) -> DataFrame:
-    """Write the texts once, each with a fixed ``row_id``, its seeds and marks."""
+    """Write the texts once, each with a fixed ``row_id``, its seeds and marks. The words and
+    characters of seeds are stored as steps from the seed before, which take little room."""
     def run(batches):
         hashes = Hashes()
         kind = pa.struct([("seed", pa.int64()), ("word", pa.int32()), ("char", pa.int32())])
         for batch in batches:
             found = [seeds(t.as_py(), hashes, CLOSE) for t in batch.column("text")]
             keys, words, chars = (np.concatenate([np.zeros(0, t), *x]) for t, x in zip(
-                (np.uint64, np.int64, np.int64), zip(*(f[:3] for f in found)))) \
+                (np.uint64, np.int64, np.int64), zip(*((f[0], *(np.diff(x, prepend=0) for x in f[1:3]))
+                                                       for f in found)))) \
                 if found else np.zeros((3, 0), int)
             flat = pa.StructArray.from_arrays(
                 [pa.array(keys.view(np.int64)), pa.array(words, pa.int32()), pa.array(chars, pa.int32())],
@@ -210,13 +218,82 @@ def _stored(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
+def _places(seeds: np.ndarray) -> np.ndarray:
+    return (seeds.view(np.uint64) >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+
+
+def shared_places(stored: DataFrame) -> np.ndarray:
+    """A bit for each place, set if more than one seed falls there."""
+    size = 1 << PIECE_BITS
+
+    def count(batches):
+        for batch in batches:
+            places, n = np.unique(_places(batch.column(0).flatten().field(0).to_numpy()), return_counts=True)
+            places = np.repeat(places, np.minimum(n, 2))
+            ends = np.searchsorted(places, np.arange(0, (1 << PLACE_BITS) + 1, size))
+            rows = [(i, (places[a:b] % size).astype(np.uint32).tobytes())
+                    for i, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+            piece, held = zip(*rows) if rows else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(piece, pa.int32()), pa.array(held, pa.binary())],
+                                             names=["piece", "places"])
+
+    def merge(batches):
+        def bits() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array([piece], pa.int32()), pa.array([np.packbits(twice).tobytes()], pa.binary())],
+                names=["piece", "places"])
+
+        piece = None
+        for batch in batches:
+            for now, held in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if now != piece:
+                    if piece is not None:
+                        yield bits()
+                    piece, once, twice = now, np.zeros(size, bool), np.zeros(size, bool)
+                places = np.frombuffer(held.as_py(), np.uint32)
+                twice[places[once[places]]] = True
+                twice[places[1:][places[1:] == places[:-1]]] = True
+                once[places] = True
+        if piece is not None:
+            yield bits()
+
+    kind = "piece int, places binary"
+    found = stored.select("seeds").mapInArrow(count, kind).repartition("piece") \
+        .sortWithinPartitions("piece").mapInArrow(merge, kind).toArrow()
+    out = np.zeros((1 << PLACE_BITS - PIECE_BITS, size // 8), np.uint8)
+    for piece, held in zip(found.column(0).to_pylist(), found.column(1)):
+        out[piece] = np.frombuffer(held.as_py(), np.uint8)
+    return out.ravel()
+
+
+def matching_seeds(stored: DataFrame) -> DataFrame:
+    """row_id, seed, word and char of all seeds that occur more than once, and of few others."""
+    shared = stored.sparkSession.sparkContext.broadcast(shared_places(stored))
+
+    def run(batches):
+        for batch in batches:
+            seeds = batch.column("seeds")
+            sizes = np.array(seeds.value_lengths().to_pylist(), np.int64)
+            keys, *steps = (seeds.flatten().field(k).to_numpy() for k in range(3))
+            places = _places(keys)
+            kept = (shared.value[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1).astype(bool)
+            first = np.cumsum(sizes) - sizes
+            columns = [np.repeat(batch.column("row_id").to_numpy(), sizes), keys]
+            for step in steps:
+                total = np.concatenate([[0], np.cumsum(step, dtype=np.int64)])
+                columns.append((total[1:] - np.repeat(total[first], sizes)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in columns],
+                                             names=["row_id", "seed", "word", "char"])
+
+    return stored.select("row_id", "seeds").mapInArrow(run, "row_id long, seed long, word int, char int")
+
+
 def chained_matches(stored: DataFrame) -> DataFrame:
     """Chains between a text and an earlier one: row_id, other_id, links (words and first
     characters on both sides, in order)."""
-    every = stored.select("row_id", F.explode("seeds").alias("s")).select("row_id", "s.*")
     earlier = Window.partitionBy("seed").orderBy("row_id", "word") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    links = every.withColumn("first", F.first(F.struct("row_id", "word", "char")).over(earlier)) \
+    links = matching_seeds(stored).withColumn("first", F.first(F.struct("row_id", "word", "char")).over(earlier)) \
         .filter("row_id != first.row_id").select(
         "row_id", F.col("first.row_id").alias("other_id"),
         F.struct("word", F.col("first.word").alias("other_word"), "char",

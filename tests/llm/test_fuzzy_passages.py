@@ -83,6 +83,35 @@ def test_planted_passages_are_found(spark):
     assert whole >= set(range(20)) and len(whole) >= 54
 
 
+def test_changed_passages_share_seeds():
+    draw, hashes, lost = random.Random(5), job.Hashes(), 0
+    words = lambda n: [f"w{draw.randrange(10**9)}" for _ in range(n)]
+    for i in range(300):
+        passage = words((51, 60, 100)[i % 3])
+        copy = passage[:]
+        for at in draw.sample(range(len(copy)), round(0.18 * len(copy))):
+            copy[at] = words(1)[0]
+        a, b = (job.seeds(" ".join(words(40) + p + words(40)), hashes, job.CLOSE)[0] for p in (passage, copy))
+        lost += not len(np.intersect1d(a, b))
+    assert lost <= 6
+    loop = " ".join(words(19) * 100)
+    assert len(job.seeds(loop, hashes, job.CLOSE)[0]) < len(job.seeds(loop, hashes)[0]) + 80
+
+
+def test_changed_passages_are_found(spark):
+    draw, rows = random.Random(6), []
+    words = lambda n: [f"w{draw.randrange(10**9)}" for _ in range(n)]
+    for i in range(120):
+        passage = words((56, 70, 100)[i % 3])
+        copy = passage[:]
+        for at in draw.sample(range(3, len(copy) - 3), round(0.17 * len(copy))):
+            copy[at] = words(1)[0]
+        rows += [(2 * i + k, " ".join(words(40) + p + words(40))) for k, p in enumerate((passage, copy))]
+    found = job.fuzzy_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.doc_id // 2 == r.other_id // 2 for r in found)
+    assert len({r.doc_id // 2 for r in found}) >= 108
+
+
 def test_passage_whose_parts_stand_in_earlier_texts(spark):
     draw, rows = random.Random(7), []
     words = lambda n: [f"w{draw.randrange(10**9)}" for _ in range(n)]
