@@ -40,17 +40,17 @@ _LANGUAGE_OF = {w: i for i, words in enumerate(FUNCTION_WORDS.values()) for w in
 
 @dataclass(frozen=True)
 class Fit:
-    """Bounds and settings of training: at most ``documents`` labelled rows, of each at most
-    ``words`` words, ``epochs`` passes in groups of ``batch`` but at least ``steps`` groups in all;
-    one in ``calibration`` of them sets the thresholds."""
+    """Bounds and settings of training: at most ``documents`` labelled texts, ``epochs``
+    passes in groups of ``batch`` but at least ``steps`` groups in all; one in ``calibration`` of
+    them sets the thresholds. Of a group, ``part`` words are read at a time."""
 
     documents: int = 12_000
-    words: int = 2_000
     dimension: int = 12
     filters: int = 8
     epochs: int = 5
     steps: int = 800
     batch: int = 48
+    part: int = 200_000
     rate: float = 0.01
     calibration: int = 5
     seed: int = 7
@@ -128,6 +128,24 @@ class Network:
             out.append(value)
         return out
 
+    def strongest(self, whole: np.ndarray, prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                  part: int) -> tuple[np.ndarray, np.ndarray]:
+        """Highest value of each filter in each text, and its place."""
+        top = np.full((len(starts), self.output.size), -np.inf, "f4")
+        best, column = np.zeros(top.shape, np.int64), np.arange(self.output.size)
+        for low in range(0, len(whole), part):
+            high = low + part
+            read = slice(low, high + max(WIDTHS) - 1)
+            vectors = self.embeddings[whole[read]] + self.embeddings[prefix[read]]
+            values = np.concatenate(self.places(vectors @ self.filters), 1)
+            for i in np.flatnonzero((starts < high) & (ends > low)):
+                first = max(starts[i], low) - low
+                at = values[first:min(ends[i], high) - low].argmax(0) + first
+                better = values[at, column] > top[i]
+                top[i, better] = values[at, column][better]
+                best[i, better] = at[better] + low
+        return top, best
+
     def logits(self, texts: list[np.ndarray], table: np.ndarray) -> np.ndarray:
         """``table``: the embeddings times the filters, computed once."""
         whole, prefix, starts, ends = _lay_out(texts)
@@ -172,12 +190,7 @@ def train(texts: list[np.ndarray], labels: np.ndarray, fit: Fit = Fit()) -> Netw
         for first in range(0, len(order), fit.batch):
             rows = order[first:first + fit.batch]
             whole, prefix, starts, ends = _lay_out([texts[i] for i in rows])
-            vectors = net.embeddings[whole] + net.embeddings[prefix]
-            values = net.places(vectors @ net.filters)
-            best = np.stack([np.concatenate([v[a:b].argmax(0) for v in values]) + a
-                             for a, b in zip(starts, ends)])
-            top = np.stack([np.concatenate([v[p[i * n:(i + 1) * n], np.arange(n)]
-                                            for i, v in enumerate(values)]) for p in best])
+            top, best = net.strongest(whole, prefix, starts, ends, fit.part)
             hidden = np.maximum(top + net.bias, 0)
             logit = np.clip(hidden @ net.output + net.offset, -30, 30)
             error = ((1 / (1 + np.exp(-logit)) - labels[rows]) * weight[rows] / len(rows))
@@ -188,7 +201,8 @@ def train(texts: list[np.ndarray], labels: np.ndarray, fit: Fit = Fit()) -> Netw
                 part, at = back[:, i * n:(i + 1) * n], best[:, i * n:(i + 1) * n]
                 for k in range(width):
                     cols = slice(column + k * n, column + (k + 1) * n)
-                    in_filters[:, cols] = np.einsum("df,dfe->ef", part, vectors[at + k])
+                    in_filters[:, cols] = np.einsum(
+                        "df,dfe->ef", part, net.embeddings[whole[at + k]] + net.embeddings[prefix[at + k]])
                     in_vectors[i, k] = at + k, part[:, :, None] * net.filters[:, cols].T
                 column += width * n
             at = np.concatenate([a.ravel() for a, _ in in_vectors.values()])
@@ -205,8 +219,8 @@ def train(texts: list[np.ndarray], labels: np.ndarray, fit: Fit = Fit()) -> Netw
             adam("embeddings", net.embeddings, summed, buckets)
             net.offset -= fit.rate * float(error.sum())
     table = net.embeddings @ net.filters
-    logits = np.concatenate([net.logits([texts[i] for i in held[a:a + 64]], table)
-                             for a in range(0, len(held), 64)])
+    logits = np.concatenate([net.logits([texts[i] for i in held[a:a + 8]], table)
+                             for a in range(0, len(held), 8)])
     spoken = np.array([language(texts[i]) for i in held])
     shared = best_threshold(logits, labels[held], 0.0)
     for i in range(len(LANGUAGES)):
@@ -242,7 +256,7 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, fit: Fit
     def run(batches):
         codes = Codes()
         for batch in batches:
-            texts = [codes.text(t.as_py())[:fit.words] for t in batch.column(0)]
+            texts = [codes.text(t.as_py()) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([t.tobytes() for t in texts], pa.binary()), batch.column(1)],
                 names=["codes", "label"])

@@ -17,6 +17,25 @@ def test_held_out_accuracy(spark):
     assert n.get((0, 1), 0) <= 0.02 * n[0, 0]
 
 
+def test_training_reads_whole_texts(spark):
+    draw = random.Random(3)
+    rows = [(i, " ".join([f"w{draw.randrange(500)}" for _ in range(2500)] + ["grumble"] * (i % 2)))
+            for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    texts, toxic = toxicity.sample_labelled(docs, labels, toxicity.Fit())
+    assert [len(t) for t in texts] == [2500 + x for x in toxic]
+    assert len(texts) > 100 and 0 < sum(toxic) < len(toxic)
+
+
+def test_parts_of_texts_are_pooled():
+    draw = np.random.default_rng(2)
+    net = toxicity.Network.new(toxicity.Fit())
+    laid = toxicity._lay_out([draw.integers(0, 1 << 34, n) for n in (1, 40, 0, 300, 7)])
+    (top, best), (in_parts, places) = (net.strongest(*laid, part) for part in (1000, 9))
+    assert np.allclose(top, in_parts, atol=1e-6) and (best == places).mean() > 0.99
+
+
 def test_odd_rows(spark):
     draw = random.Random(1)
     word = lambda: f"w{draw.randrange(500)}"
