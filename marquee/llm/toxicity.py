@@ -247,8 +247,8 @@ def best_threshold(logits: np.ndarray, labels: np.ndarray, otherwise: float) ->
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, fit: Fit
                     ) -> tuple[list[np.ndarray], np.ndarray]:
-    """Coded texts and labels of at most ``fit.documents`` labelled rows outside the held-out
-    fifth, picked by a hash of their id."""
+    """Coded texts and labels of at most ``fit.documents`` labelled documents outside the held-out
+    fifth, picked by a hash of their id; of rows with one id the greatest text counts."""
     picked = (labels.filter(F.col("toxic").isNotNull() & ~held_out())
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit.documents))
@@ -262,10 +262,11 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, fit: Fit
                 names=["codes", "label"])
 
     rows = (docs.select("doc_id", text_or_empty().alias("text"))
-            .join(F.broadcast(picked), "doc_id").select("text", "label")
+            .join(F.broadcast(picked), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+            .select("text", "label")
             .mapInArrow(run, "codes binary, label int")).toArrow()
     texts = [np.frombuffer(t.as_py(), np.int64) for t in rows.column("codes")]
-    order = sorted(range(len(texts)), key=lambda i: texts[i].tobytes())[:fit.documents]
+    order = sorted(range(len(texts)), key=lambda i: texts[i].tobytes())
     return [texts[i] for i in order], rows.column("label").to_numpy()[order].astype(int)
 
 

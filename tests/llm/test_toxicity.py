@@ -28,6 +28,16 @@ def test_training_reads_whole_texts(spark):
     assert len(texts) > 100 and 0 < sum(toxic) < len(toxic)
 
 
+def test_repeated_ids_count_once(spark):
+    docs = spark.createDataFrame([(i, f"b{i}") for i in range(40)] + [(1, f"a{i}") for i in range(60)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    picked = labels.filter(~toxicity.held_out()).count()
+    texts, toxic = toxicity.sample_labelled(docs, labels, toxicity.Fit())
+    assert len(texts) == len(toxic) == picked
+    assert len(toxicity.sample_labelled(docs, labels, toxicity.Fit(documents=9))[0]) == 9
+
+
 def test_parts_of_texts_are_pooled():
     draw = np.random.default_rng(2)
     net = toxicity.Network.new(toxicity.Fit())
