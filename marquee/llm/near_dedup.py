@@ -96,8 +96,8 @@ def probability_jaccard(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def keyed_documents(docs: DataFrame) -> DataFrame:
-    """Write ``docs`` once with a fixed ``row_id``, ``words`` (a digest of the words; NULL without
-    words), ``bands`` and ``sketch``; the document itself is the struct ``row``."""
+    """Write ``docs`` once with a fixed ``row_id``, ``words`` (a digest of the words, or of the
+    text itself if it has none; NULL for a NULL text), ``bands`` (none without words) and ``sketch``; the document itself is the struct ``row``."""
     def run(batches):
         hashes = Hashes()
         for whole in batches:
@@ -107,9 +107,11 @@ def keyed_documents(docs: DataFrame) -> DataFrame:
                 words = [hashes.of(t.as_py() or "")
                          for t in text.slice(part.start, part.stop - part.start)]
                 keys, sketches = band_keys([shingles(w) for w in words])
-                digests = [_digest(w) if len(w) else None for w in words]
-                flat = pa.array(keys.ravel(), pa.int64())
-                offsets = pa.array(np.arange(len(words) + 1) * BANDS, pa.int32())
+                digests = [_digest(w, t.as_py()) for w, t in zip(
+                    words, text.slice(part.start, part.stop - part.start))]
+                worded = np.array([len(w) > 0 for w in words], bool)
+                flat = pa.array(keys[worded].ravel(), pa.int64())
+                offsets = pa.array(np.cumsum([0, *worded * BANDS]), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(digests, pa.binary()),
                      pa.ListArray.from_arrays(offsets, flat),
@@ -126,10 +128,12 @@ def keyed_documents(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
-def _digest(words: np.ndarray) -> bytes:
+def _digest(words: np.ndarray, text: str | None) -> bytes | None:
     import xxhash
 
-    return xxhash.xxh3_128_digest(words.tobytes())
+    if len(words):
+        return xxhash.xxh3_128_digest(words.tobytes())
+    return None if text is None else xxhash.xxh3_128_digest(text.encode(), seed=1)
 
 
 def links_between(texts: list[np.ndarray], sketch: np.ndarray, label: np.ndarray,
@@ -301,7 +305,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Documents are in one class if a chain of pairs with a similarity of 0.8 or more connects them;
     class_id is the smallest doc_id of the class and is_kept marks one row of it. Exact copies
-    and repeated rows share a class. A text without words is in a class of its own.
+    and repeated rows share a class. Of texts without words only exact copies do, and a NULL text is
+    in a class of its own.
     """
     labelled = checkpointed(classes(keyed_documents(docs)))
     return labelled.join(_kept(labelled), "label").select(

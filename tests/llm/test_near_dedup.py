@@ -89,6 +89,14 @@ def test_odd_rows(spark):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_copies_of_texts_without_words(spark):
+    texts = ["\U0001f642", "\U0001f642", "\U0001f642", "", "", "...", None, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    out = near_dedup.near_duplicates(docs).collect()
+    assert {r.doc_id: r.class_id for r in out} == {0: 0, 1: 0, 2: 0, 3: 3, 4: 3, 5: 5, 6: 6, 7: 7}
+    assert near_dedup.drop_near_duplicates(docs).count() == 5
+
+
 def test_signatures_estimate_the_similarity():
     hashes, texts = Hashes(), make_texts()[18:36]
     coded = [shingles(hashes.of(" ".join(t))) for t in texts]
