@@ -17,12 +17,23 @@ BROADCAST_ROWS = 500_000
 #: The same for the items of its lists, some 20 bytes each.
 BROADCAST_ITEMS = 4_000_000
 
+#: The most that an Arrow batch holds of a table with texts.
+BATCH_BYTES = 8_000_000
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a folder of Parquet tables."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let an Arrow batch hold BATCH_BYTES at most, unless the session sets a limit itself. A Python
+    worker and its executor hold a batch several times over, and texts can be long."""
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit, None) is None:
+        spark.conf.set(limit, str(BATCH_BYTES))
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 

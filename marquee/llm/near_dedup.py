@@ -15,6 +15,7 @@ become pairs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm._common import checkpointed, join_side, pieces, read_table
+from marquee.llm._common import checkpointed, join_side, pieces, read_table, small_batches
 from marquee.llm.shingles import Hashes, mix, shingles
 from marquee.session import scratch_path
 
@@ -95,35 +96,36 @@ def probability_jaccard(a: np.ndarray, b: np.ndarray) -> float:
     return float((1 / total).sum())
 
 
+def _text_keys(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    hashes = Hashes()
+    for whole in texts:
+        parts = []
+        for rows in pieces(pa.RecordBatch.from_arrays([whole], ["text"]), "text", 1_000_000):
+            text = whole[rows]
+            words = [hashes.of(t.as_py() or "") for t in text]
+            keys, sketches = band_keys([shingles(w) for w in words])
+            worded = np.array([len(w) > 0 for w in words], bool)
+            flat = pa.array(keys[worded].ravel(), pa.int64())
+            offsets = pa.array(np.cumsum([0, *worded * BANDS]), pa.int32())
+            parts.append(pa.StructArray.from_arrays(
+                [pa.array([_digest(w, t.as_py()) for w, t in zip(words, text)], pa.binary()),
+                 pa.ListArray.from_arrays(offsets, flat),
+                 pa.array([k.tobytes() for k in sketches], pa.binary())],
+                ["words", "bands", "sketch"]))
+        yield pa.concat_arrays(parts)
+
+
 def keyed_documents(docs: DataFrame) -> DataFrame:
     """Write ``docs`` once with a fixed ``row_id``, ``words`` (a digest of the words, or of the
-    text itself if it has none; NULL for a NULL text), ``bands`` (none without words) and ``sketch``; the document itself is the struct ``row``."""
-    def run(batches):
-        hashes = Hashes()
-        for whole in batches:
-            text = whole.column(0).field("text")
-            for part in pieces(pa.RecordBatch.from_arrays([text], ["text"]), "text", 1_000_000):
-                batch = whole.slice(part.start, part.stop - part.start)
-                words = [hashes.of(t.as_py() or "")
-                         for t in text.slice(part.start, part.stop - part.start)]
-                keys, sketches = band_keys([shingles(w) for w in words])
-                digests = [_digest(w, t.as_py()) for w, t in zip(
-                    words, text.slice(part.start, part.stop - part.start))]
-                worded = np.array([len(w) > 0 for w in words], bool)
-                flat = pa.array(keys[worded].ravel(), pa.int64())
-                offsets = pa.array(np.cumsum([0, *worded * BANDS]), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(digests, pa.binary()),
-                     pa.ListArray.from_arrays(offsets, flat),
-                     pa.array([k.tobytes() for k in sketches], pa.binary())],
-                    names=["row", "words", "bands", "sketch"])
-
-    packed = docs.select(F.struct(*[F.col(c).cast("string").alias(c) if c == "text" else F.col(c)
-                                    for c in docs.columns]).alias("row"))
-    schema = f"row {packed.schema['row'].dataType.simpleString()}, words binary, bands array<long>, " \
-        "sketch binary"
+    text itself if it has none; NULL for a NULL text), ``bands`` (none without words) and ``sketch``;
+    the document itself is the struct ``row``. Only the texts pass through Python."""
+    row = F.struct(*[F.col(c).cast("string").alias(c) if c == "text" else F.col(c)
+                     for c in docs.columns])
+    small_batches(docs.sparkSession)
+    keys = F.arrow_udf(_text_keys, "words binary, bands array<long>, sketch binary")
     path = scratch_path(docs.sparkSession, "documents")
-    packed.mapInArrow(run, schema).withColumn("row_id", F.monotonically_increasing_id()) \
+    docs.select(row.alias("row")).withColumn("keys", keys("row.text")) \
+        .select("row", "keys.*", F.monotonically_increasing_id().alias("row_id")) \
         .write.mode("overwrite").parquet(path)
     return docs.sparkSession.read.parquet(path)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm._common import pieces, read_table, text_or_empty
+from marquee.llm._common import pieces, read_table, small_batches, text_or_empty
 
 WORD = re.compile(r"\w+")
 BUCKETS = 1 << 17
@@ -249,6 +250,7 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, fit: Fit
                     ) -> tuple[list[np.ndarray], np.ndarray]:
     """Coded texts and labels of at most ``fit.documents`` labelled documents outside the held-out
     fifth, picked by a hash of their id; of rows with one id the greatest text counts."""
+    small_batches(docs.sparkSession)
     picked = (labels.filter(F.col("toxic").isNotNull() & ~held_out())
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit.documents))
@@ -281,6 +283,7 @@ def fit_network(docs: DataFrame, labels: DataFrame, fit: Fit = Fit()) -> Network
 
 def _scorer(docs: DataFrame, net: Network):
     """A function from a batch of documents to the score of each."""
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(net)
 
     def prepare():
@@ -320,15 +323,16 @@ def score_documents(docs: DataFrame, net: Network) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, net: Network) -> DataFrame:
-    """The documents that score below 0.5, with all their columns."""
+    """The documents that score below 0.5, with all their columns. Only the texts pass through Python."""
     prepare = _scorer(docs, net)
 
-    def run(batches):
-        score = prepare()
-        for batch in batches:
-            yield batch.filter(pa.array(score(batch, "text") < 0.5))
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        of_batch = prepare()
+        for text in texts:
+            yield pa.array(of_batch(pa.RecordBatch.from_arrays([text], ["text"]), "text"))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.filter(score(text_or_empty()) < 0.5)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
