@@ -111,8 +111,9 @@ def exact_sum_rounded(col: Column | str, places: int = 2) -> Column:
         .when(total.isNotNull(), signed.cast("double") / F.lit(float(scale)))
 
 
-def exact_mean_rounded(col: Column | str, places: int = 2) -> Column:
-    """Aggregate: exact mean of the non-NULL, non-NaN values, rounded half up; NULL if none.
+def exact_mean_rounded(col: Column | str, places: int = 2, as_printed: bool = False) -> Column:
+    """Aggregate: exact mean of the non-NULL, non-NaN values, rounded half up; NULL if none. With
+    ``as_printed`` it is the mean of the decimals that the values print as.
 
     With ``S`` the exact decimal sum and ``n`` the count, the rounded mean in units of
     ``10**-places`` is ``floor((2 * |S| * 10**places + n) / (2 * n))``, with the sign of ``S``.
@@ -124,14 +125,14 @@ def exact_mean_rounded(col: Column | str, places: int = 2) -> Column:
     d = _as_stored_decimal(x)
     total = F.sum(d)
     n = F.count(d)
-    drift = F.sum(_representation_error(x))
     scale = 10 ** places
     n_dec = n.cast(DecimalType(20, 0))
     numerator = F.abs(total) * F.lit(2 * scale) + n_dec
     denominator = n_dec * F.lit(2)
     remainder = numerator % denominator
     units = ((numerator - remainder) / denominator).cast("long")
-    settled = _settle(units, remainder == F.lit(0), total, drift)
+    settled = units if as_printed else _settle(units, remainder == F.lit(0), total,
+                                               F.sum(_representation_error(x)))
     signed = F.when(total < 0, -settled).otherwise(settled)
     return F.when(_beyond_decimals(x), F.avg(F.when(~F.isnan(x), x))) \
         .when(n > 0, signed.cast("double") / F.lit(float(scale)))

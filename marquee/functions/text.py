@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def join_field(array_col: Column | str, field: str, sep: str = "|",
     return joined
 
 
+def distinct_names(c: Column | str, separator: str) -> Column:
+    """The distinct names of a joined-name column, exactly as written; empty ones are skipped."""
+    return F.array_remove(F.array_distinct(F.split(_col(c), re.escape(separator), -1)), "")
+
+
 def lower_or_empty(c: Column | str) -> Column:
     """Lower-cased text with NULL read as ``''``."""
     return F.lower(F.coalesce(_col(c), F.lit("")))

@@ -3,7 +3,8 @@
 Every metric is a mergeable aggregate, so Spark combines rows inside each map task before the
 shuffle; a dimension value that holds a third of the table costs one partial row per task, not a
 third of the table in one reducer. Sums and means of stored values are exact decimals; the median
-is a bounded-memory quantile sketch whose rank error is at most ``n / accuracy``.
+is a bounded-memory quantile sketch whose rank error is at most ``n / accuracy``. Medians of whole
+numbers are exact, as the sketch would turn them into doubles.
 """
 
 from __future__ import annotations
@@ -22,9 +23,11 @@ from marquee.functions.rounding import (
     round_stored_half_up,
 )
 from marquee.operators._util import require_columns
+from marquee.operators.median import lower_median
 
 AGGREGATES = ("mean", "sum", "count", "median", "min", "max")
 MEDIAN_ACCURACY = 10000
+_WHOLE = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
             T.DecimalType)
 
@@ -67,7 +70,7 @@ def metric_column(df: DataFrame, m: Metric, median_accuracy: int = MEDIAN_ACCURA
         return expr.alias(m.name)
     dtype = df.schema[m.column].dataType
     # Whole numbers have nothing to round; their sum, median, min and max stay whole.
-    whole = isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
+    whole = isinstance(dtype, _WHOLE)
     numeric = isinstance(dtype, _NUMERIC) and (not whole or m.agg == "mean")
     col = F.col(m.column)
     value = F.when(~F.isnan(col), col) if _is_floating(dtype) else col
@@ -118,10 +121,14 @@ def aggregate_by_dimension(df: DataFrame, dimension: str,
         raise ValueError(f"metric names repeat: {names}")
     if order_by is not None and order_by not in names and order_by != dimension:
         raise ValueError(f"order_by {order_by!r} is not a result column")
-    of_group = [metric_column(df, m, median_accuracy) for m in specs]
+    exact = [m for m in specs if m.agg == "median" and isinstance(df.schema[m.column].dataType, _WHOLE)]
+    of_group = [metric_column(df, m, median_accuracy) for m in specs if m not in exact]
     rows = F.count(F.lit(1)).alias("_rows")
-    out = df.filter(F.col(dimension).isNotNull()).groupBy(dimension).agg(rows, *of_group) \
-        .where(F.col("_rows") >= (min_count or 1)).select(dimension, *names)
+    grouped = df.filter(F.col(dimension).isNotNull())
+    out = grouped.groupBy(dimension).agg(rows, *of_group).where(F.col("_rows") >= (min_count or 1))
+    for m in exact:
+        out = out.join(lower_median(grouped, dimension, m.column, m.name), dimension, "left")
+    out = out.select(dimension, *names)
     if order_by is not None:
         key = F.col(order_by)
         first = key.asc_nulls_last() if ascending else key.desc_nulls_last()

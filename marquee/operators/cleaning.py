@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from marquee.functions.rounding import round_half_up
 from marquee.functions.text import join_field
 from marquee.operators._util import require_columns
 from marquee.schemas import CLEAN_COLUMNS, RAW_FIELDS, UNUSED_RAW_FIELDS
@@ -37,9 +36,8 @@ def drop_columns(df: DataFrame, columns: Sequence[str] = UNUSED_RAW_FIELDS) -> D
 
 
 def millions(dollars: Column) -> Column:
-    """Whole dollars to millions, rounded half up to 2 places on the exact value of the double
-    quotient."""
-    return round_half_up(dollars.cast("double") / F.lit(1e6), 2)
+    """Whole dollars to millions, rounded half up to 2 places in decimal: 1,005,000 is 1.01."""
+    return F.round(dollars.cast("decimal(20,0)") / F.lit(1_000_000), 2).cast("double")
 
 
 def positive_or_null(c: Column) -> Column:

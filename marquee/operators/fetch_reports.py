@@ -46,3 +46,43 @@ def run_summary(outcomes: DataFrame) -> DataFrame:
         F.count_if(~F.col("usable")).alias("failed"),
         F.sum("attempts").cast("long").alias("attempts"),
     )
+
+
+def call_report(attempts: DataFrame) -> DataFrame:
+    """Per request of a fetch (its stored attempts): calls made, seconds waited between them, the
+    status of the last answer, and whether that answer is a usable movie record."""
+    judged = attempts.select("request_id", "movie_id", "attempt", "http_status", "waited_s",
+                             usable_body("http_status", "body").alias("usable"))
+    return judged.groupBy("request_id", "movie_id").agg(
+        F.count(F.lit(1)).cast("int").alias("calls"),
+        F.max("waited_s").alias("waited_s"),
+        F.max_by("http_status", "attempt").alias("final_status"),
+        F.max_by("usable", "attempt").alias("saved"))
+
+
+def movies_to_refetch(requests: DataFrame, responses: DataFrame, catalog: DataFrame,
+                      max_age_days: int = 90) -> DataFrame:
+    """Which movies, of those requested before or in the catalog, the next run must ask for.
+
+    ``missing``: no usable response yet. ``stale``: the newest usable one is more than
+    ``max_age_days`` older than the newest response of all. A movie whose latest response is 404 is
+    unknown to the service and left out. One row per movie, with the time of its newest usable
+    response and whether it is in the catalog.
+    """
+    judged = responses.select("movie_id", "response_id", "fetched_at", "http_status",
+                              usable_body("http_status", "body").alias("usable"))
+    states = judged.groupBy("movie_id").agg(
+        F.max_by("http_status", F.struct("fetched_at", "response_id")).alias("latest_status"),
+        F.max(F.when(F.col("usable"), F.col("fetched_at"))).alias("last_fetched_at"))
+    known = requests.select("movie_id", F.lit(False).alias("in_catalog")) \
+        .unionByName(catalog.select(F.col("id").alias("movie_id"), F.lit(True).alias("in_catalog"))) \
+        .filter("movie_id IS NOT NULL") \
+        .groupBy("movie_id").agg(F.bool_or("in_catalog").alias("in_catalog"))
+    newest = responses.select(F.max(F.unix_micros("fetched_at"))).scalar()
+    age = newest - F.unix_micros("last_fetched_at")
+    reason = F.when(F.col("last_fetched_at").isNull(), "missing") \
+        .when(age > max_age_days * 86_400_000_000, "stale")
+    return known.join(states, "movie_id", "left") \
+        .filter(F.coalesce(F.col("latest_status") != 404, F.lit(True))) \
+        .select("movie_id", reason.alias("reason"), "last_fetched_at", "in_catalog") \
+        .filter("reason IS NOT NULL")

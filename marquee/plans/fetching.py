@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators.fetch_reports import request_outcomes, run_summary
+from marquee.operators.fetch_reports import movies_to_refetch, request_outcomes, run_summary
 from marquee.plans.ingest import run_clean_job
 from marquee.session import scratch_path
 from marquee.sources.landing import (
@@ -54,6 +54,30 @@ FROM ({FETCH_OUTCOMES_SQL}) GROUP BY run_id
 """
 
 
+def plan_refetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies that the next fetch run must ask for, because they are missing or stale."""
+    tables = Tables(spark, tables_dir)
+    return movies_to_refetch(tables.requests(), tables.responses(), tables.catalog())
+
+
+PLAN_REFETCH_SQL = f"""
+WITH r AS (
+  SELECT movie_id, arg_max_null(http_status, (fetched_at, response_id)) AS latest,
+         max(fetched_at) FILTER (WHERE {_USABLE_SQL}) AS last_fetched_at
+  FROM fetch_responses GROUP BY movie_id),
+k AS (
+  SELECT movie_id, bool_or(c) AS in_catalog
+  FROM (SELECT movie_id, false AS c FROM fetch_requests UNION ALL SELECT id, true FROM movie_catalog)
+  GROUP BY movie_id)
+SELECT movie_id, CASE WHEN last_fetched_at IS NULL THEN 'missing' ELSE 'stale' END AS reason,
+       last_fetched_at, in_catalog
+FROM k LEFT JOIN r USING (movie_id)
+WHERE latest IS DISTINCT FROM 404 AND (last_fetched_at IS NULL
+  OR epoch_us((SELECT max(fetched_at) FROM fetch_responses)) - epoch_us(last_fetched_at)
+     > 90 * 86400000000)
+"""
+
+
 def land_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every usable fetched document as one NDJSON line in a fresh folder."""
     responses = Tables(spark, tables_dir).responses()

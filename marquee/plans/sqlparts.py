@@ -78,6 +78,13 @@ def exact_mean2(x: str) -> str:
             f"ELSE {settled}::DOUBLE / 100 END)")
 
 
+def printed_mean2(x: str) -> str:
+    """Exact mean of the decimals that the values print as, half up to 2 places; NULL when none."""
+    s, n = f"sum({stored_micros(x)})", f"count({stored_micros(x)})"
+    units = f"((2 * abs({s}) + {n} * 10000) // (2 * {n} * 10000))"
+    return f"(CASE WHEN {n} > 0 THEN sign({s}) * {units}::DOUBLE / 100 END)"
+
+
 def stored_round2(x: str) -> str:
     """A stored value rounded half up to 2 places on its exact binary value."""
     return round2_exact(x)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from marquee.sources.landing import land_documents
 
 ATTEMPT_SCHEMA = ("request_id long, movie_id long, attempt int, http_status int, error string, "
-                  "fetched_at timestamp, body string")
+                  "fetched_at timestamp, body string, waited_s double")
 
 #: Requests whose replies a task holds before it passes them on.
 CHUNK = 32
@@ -130,18 +130,22 @@ def _fetch_partition(policy: FetchPolicy, factory: ClientFactory,
                         for i in range(0, len(whole), CHUNK)):
                 rows = []
                 for request in pdf.to_dict("records"):
+                    waited = 0.0
                     for attempt in range(1, policy.retries + 2):
                         answer = client.get(int(request["movie_id"]), attempt, request)
                         rows.append((request["request_id"], request["movie_id"], attempt,
                                      answer.status, answer.error,
-                                     dt.datetime.now(dt.timezone.utc), answer.body))
+                                     dt.datetime.now(dt.timezone.utc), answer.body, waited))
                         retry = answer.status is None or answer.status in policy.retry_statuses
                         if not retry or attempt > policy.retries:
                             break
-                        sleep(policy.backoff_factor * (2 ** (attempt - 1))
-                              if answer.retry_after is None else answer.retry_after)
+                        wait = policy.backoff_factor * 2 ** (attempt - 1) \
+                            if answer.retry_after is None else answer.retry_after
+                        sleep(wait)
+                        waited += wait
                 yield pd.DataFrame(rows, columns=["request_id", "movie_id", "attempt",
-                                                  "http_status", "error", "fetched_at", "body"])
+                                                  "http_status", "error", "fetched_at", "body",
+                                                  "waited_s"])
         finally:
             client.close()
     return run
@@ -152,7 +156,8 @@ def fetch_movies(requests: DataFrame, policy: FetchPolicy,
                  num_partitions: int | None = None,
                  sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """One row per HTTP attempt for every request (``request_id``, ``movie_id`` and any
-    columns the client wants to see). Lazy: nothing is fetched until an action runs."""
+    columns the client wants to see). ``waited_s`` adds up the waits of a request before the
+    attempt; ``sleep`` does the waiting. Lazy: nothing is fetched until an action runs."""
     policy.validate()
     parts = num_partitions or requests.sparkSession.sparkContext.defaultParallelism
     spread = requests.repartition(parts, "request_id")

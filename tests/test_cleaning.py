@@ -38,7 +38,8 @@ def test_money_in_millions(spark):
 
 @pytest.mark.parametrize("budget,expected", [(0, None), (-1000000, None), (4999, None),
                                              (5000, 0.01), (11185000, 11.19),
-                                             (35175000, 35.17)])
+                                             (35175000, 35.18), (1005000, 1.01),
+                                             (9223372036854775807, 9223372036854.78)])
 def test_budget_nulls_after_rounding(spark, budget, expected):
     assert clean_one(spark, budget=budget).budget_musd == expected
 

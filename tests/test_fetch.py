@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark import cloudpickle
 
+from marquee.operators.fetch_reports import call_report
 from marquee.sources import fetch
 from marquee.sources.fetch import Answer, FetchPolicy, fetch_movies
 
@@ -82,3 +83,19 @@ def test_waits_as_asked_and_passes_replies_on_in_chunks():
     ("120", 120), (" 0 ", 0), ("Wed, 21 Oct 2015 07:28:00 GMT", 0), (None, None), ("soon", None)])
 def test_retry_after_header(header, seconds):
     assert fetch.seconds_to_wait(header) == seconds
+
+
+class AskingToWait(ScriptedClient):
+    def get(self, movie_id, attempt, request):
+        answer = super().get(movie_id, attempt, request)
+        return answer._replace(retry_after=5.0 * attempt) if answer.status == 503 else answer
+
+
+def test_calls_and_waits_per_request(spark):
+    requests = spark.createDataFrame([(100 + i, i) for i in SCRIPT], "request_id long, movie_id long")
+    policy = FetchPolicy("https://movies.invalid/3/movie", "token")
+    report = call_report(fetch_movies(requests, policy, AskingToWait, sleep=lambda seconds: None))
+    assert sorted(tuple(r) for r in report.collect()) == [
+        (101, 1, 1, 0.0, 200, True), (102, 2, 1, 0.0, 404, False), (103, 3, 2, 0.3, 200, True),
+        (104, 4, 4, pytest.approx(2.1), None, False), (105, 5, 1, 0.0, 200, False),
+        (106, 6, 3, 15.0, 200, True)]
