@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from marquee.functions.text import join_field
 from marquee.operators.cleaning import clean_movies as clean_records
 from marquee.operators.cleaning import new_stage_counts
-from marquee.schemas import CLEAN_COLUMNS, CLEAN_MOVIE_SCHEMA
+from marquee.schemas import CLEAN_COLUMNS
 from marquee.session import scratch_path
-from marquee.sources.sinks import VersionedTable
+from marquee.sources.sinks import KeyedTable
 from marquee.sources.tables import Tables, read_catalog
 
 log = logging.getLogger(__name__)
@@ -72,15 +72,15 @@ FROM movie_raw WHERE id IS NOT NULL
 """
 
 
-def merge_clean_into(table: VersionedTable, raw: DataFrame) -> int:
+def merge_clean_into(table: KeyedTable, raw: DataFrame) -> None:
     """Clean ``raw`` and merge the survivors into ``table`` keyed by id."""
-    return table.merge(clean_records(raw).select(*CLEAN_COLUMNS), key="id")
+    table.merge(clean_records(raw).select(*CLEAN_COLUMNS))
 
 
 def upsert_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge freshly cleaned raw records into a copy of the catalog, keyed by movie id."""
     tables = Tables(spark, tables_dir)
-    table = VersionedTable(spark, scratch_path(spark, "catalog"))
-    table.commit(tables.catalog())
+    table = KeyedTable(spark, scratch_path(spark, "catalog"))
+    table.replace(tables.catalog())
     merge_clean_into(table, tables.raw())
-    return table.read().select(*[F.col(f.name).cast(f.dataType) for f in CLEAN_MOVIE_SCHEMA])
+    return table.read()

@@ -1,22 +1,21 @@
 """Streaming jobs over fetch responses: continuous landing and catalog upkeep.
 
-Both jobs use ``foreachBatch`` with outputs keyed by the batch (epoch) id. Spark records each
-batch's input in its checkpoint before running it and marks it done after; a batch interrupted
-by a failure is replayed with the same input and rewrites the same epoch folder, so no line is
-lost or written twice across restarts.
+Both jobs use ``foreachBatch``. Spark records each batch's input in its checkpoint before running it
+and marks it done after; a batch interrupted by a failure is replayed with the same input. Landing
+then rewrites the same epoch folder, and the catalog merge keeps the newest record of each movie, so
+nothing is lost or applied twice across restarts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.cleaning import cleaned_records
-from marquee.operators.merge import upsert_by_key
-from marquee.schemas import CLEAN_COLUMNS, FETCH_RESPONSES_SCHEMA
+from marquee.schemas import CLEAN_COLUMNS, CLEAN_MOVIE_SCHEMA, FETCH_RESPONSES_SCHEMA
 from marquee.sources.landing import parse_documents, usable_documents, write_ndjson
-from marquee.sources.sinks import VersionedTable, is_directory
+from marquee.sources.sinks import KeyedTable, is_directory
 
 STATE_COLUMNS = ["id", "fetched_at", "response_id", *CLEAN_COLUMNS[1:], "passes"]
 
@@ -91,26 +90,47 @@ def newest_per_id(rows: DataFrame) -> DataFrame:
             .select("id", "_r.*"))
 
 
-def catalog_view(base_catalog: DataFrame, state: DataFrame) -> DataFrame:
-    """The base catalog with every passing newest record replacing or adding its id's row."""
-    passing = state.filter("passes").select(*CLEAN_COLUMNS)
-    return upsert_by_key(base_catalog.select(*CLEAN_COLUMNS), passing, "id")
+def upkeep_rows(catalog: DataFrame) -> DataFrame:
+    """The catalog before any fetch as rows of the upkeep table: ``base`` is a movie's original row and
+    ``newest`` its newest fetched record, each without the id."""
+    base = F.struct(*[F.col(c).cast(CLEAN_MOVIE_SCHEMA[c].dataType).alias(c) for c in CLEAN_COLUMNS[1:]])
+    newest = ", ".join(f"`{c}`: {_kind(c)}" for c in STATE_COLUMNS[1:])
+    return catalog.select("id", base.alias("base"),
+                          F.lit(None).cast(f"struct<{newest}>").alias("newest"))
 
 
-def upsert_batch_writer(base_catalog_path: str, state: VersionedTable, catalog: VersionedTable):
-    """foreachBatch function: fold one batch into the newest-record state, then rewrite the
-    catalog version for this epoch. Version numbers are ``epoch + 1``, so a replayed epoch
-    replaces its own versions and reads only the versions before it."""
+def _kind(column: str) -> str:
+    own = {"fetched_at": "timestamp", "response_id": "bigint", "passes": "boolean"}
+    return own.get(column) or CLEAN_MOVIE_SCHEMA[column].dataType.simpleString()
+
+
+def keep_newest(current: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Rows of the upkeep table with the records of ``fresh`` that are newer than theirs."""
+    def age(record: str) -> Column:
+        return F.struct(f"{record}.fetched_at", f"{record}.response_id")
+
+    records = fresh.select("id", F.struct(*STATE_COLUMNS[1:]).alias("fresh"))
+    newer = F.col("newest").isNull() | (F.col("fresh").isNotNull() & (age("fresh") > age("newest")))
+    return current.join(records, "id", "full_outer") \
+        .select("id", "base", F.when(newer, F.col("fresh")).otherwise(F.col("newest")).alias("newest"))
+
+
+def catalog_view(upkeep: DataFrame) -> DataFrame:
+    """The live catalog: a movie's newest record where that makes a catalog row, else its base row."""
+    newest = F.struct(*[F.col(f"newest.{c}").alias(c) for c in CLEAN_COLUMNS[1:]])
+    row = F.when(F.col("newest.passes"), newest).otherwise(F.col("base"))
+    return upkeep.select("id", row.alias("row")).filter("row IS NOT NULL").select("id", "row.*")
+
+
+def upsert_batch_writer(upkeep: KeyedTable):
+    """foreachBatch function: merge one batch's newest records into their buckets of the upkeep table.
+
+    The merge is named after the query and the epoch, so a batch that was cut off is completed when it
+    runs again. Merging a batch twice changes nothing, as only newer records replace others.
+    """
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        version = epoch_id + 1
-        fresh = newest_records(batch)
-        if state.version(before=version) is not None:
-            fresh = newest_per_id(state.read(before=version).select(*STATE_COLUMNS)
-                                  .unionByName(fresh))
-        state.commit(fresh, version)
-        base = spark.read.parquet(base_catalog_path)
-        catalog.commit(catalog_view(base, state.read(before=version + 1)), version)
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        upkeep.merge(newest_records(batch), f"{query}-{epoch_id}", keep_newest)
     return merge
 
 
@@ -119,27 +139,23 @@ def start_catalog_upkeep(responses: DataFrame, base_catalog_path: str, work_path
                          processing_time: str | None = None) -> StreamingQuery:
     """Start keeping a catalog current from a response stream.
 
-    ``base_catalog_path`` is the catalog before any fetch (never modified); the live catalog
-    versions are written under ``work_path/catalog`` and the newest record per id under
-    ``work_path/state``.
+    ``base_catalog_path`` is the catalog before any fetch (never modified). It is copied once into a
+    table under ``work_path``, into which every batch is merged; a later start goes on with that table.
     """
     spark = responses.sparkSession
-    state = VersionedTable(spark, f"{work_path}/state")
-    catalog = VersionedTable(spark, f"{work_path}/catalog")
-    writer = (responses.writeStream
-              .foreachBatch(upsert_batch_writer(base_catalog_path, state, catalog))
+    upkeep = KeyedTable(spark, f"{work_path}/upkeep")
+    if not upkeep.exists():
+        upkeep.replace(upkeep_rows(spark.read.parquet(base_catalog_path)))
+    writer = (responses.writeStream.foreachBatch(upsert_batch_writer(upkeep))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now and not processing_time \
         else writer.trigger(processingTime=processing_time or "10 seconds")
     return writer.start()
 
 
-def current_catalog(spark: SparkSession, base_catalog_path: str, work_path: str) -> DataFrame:
-    """The live catalog: the newest committed version, or the base before any batch ran."""
-    catalog = VersionedTable(spark, f"{work_path}/catalog")
-    if catalog.exists():
-        return catalog.read()
-    return spark.read.parquet(base_catalog_path)
+def current_catalog(spark: SparkSession, work_path: str) -> DataFrame:
+    """The live catalog as of the last finished batch."""
+    return catalog_view(KeyedTable(spark, f"{work_path}/upkeep").read())
 
 
 def stream_land_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,4 +184,4 @@ def stream_upsert_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = start_catalog_upkeep(read_response_stream(spark, table_path(tables_dir, RESPONSES)),
                                  base, work, checkpoint)
     query.awaitTermination()
-    return current_catalog(spark, base, work)
+    return current_catalog(spark, work)

@@ -9,7 +9,7 @@ import pytest
 
 from marquee.schemas import RAW_MOVIE_SCHEMA
 from marquee.sources.landing import land_documents, parse_documents, quarantined, usable_documents
-from marquee.sources.sinks import VersionedTable, write_kpi
+from marquee.sources.sinks import KeyedTable, write_kpi
 from marquee.sources.tables import read_raw_json
 
 BODIES = {
@@ -80,15 +80,42 @@ def test_write_kpi_modes(spark, tmp_path):
         write_kpi(df, "report", base, "sometimes")
 
 
-def test_versioned_table_merge_is_idempotent(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "t"))
-    table.commit(spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string"))
-    updates = spark.createDataFrame([(2, "B"), (3, "c")], "id long, v string")
-    table.merge(updates)
-    once = sorted(tuple(r) for r in table.read().collect())
-    table.merge(updates)
-    assert once == sorted(tuple(r) for r in table.read().collect()) == [
-        (1, "a"), (2, "B"), (3, "c")]
+def files_of(path):
+    return {f.parent.name: f.name for f in path.glob("bucket=*/*.parquet")}
+
+
+def test_merge_rewrites_only_its_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"))
+    table.replace(spark.createDataFrame([(i, "a") for i in range(40)], "id long, v string"))
+    before = files_of(tmp_path / "t")
+    updates = spark.createDataFrame([(2, "B"), (40, "c")], "id long, v string")
+    for _ in range(2):
+        table.merge(updates)
+        assert sorted(tuple(r) for r in table.read().collect()) == [
+            (i, "B" if i == 2 else "a") for i in range(40)] + [(40, "c")]
+    after = files_of(tmp_path / "t")
+    assert 1 <= sum(after[b] != before.get(b) for b in after) <= 2
+    table.merge(updates.limit(0))
+    assert files_of(tmp_path / "t") == after
+
+
+def test_interrupted_merge_is_completed_under_its_name(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path / "t"))
+    table.replace(spark.createDataFrame([(i, "a") for i in range(9)], "id long, v string"))
+    write = KeyedTable._write
+
+    def cut_off(self, rows, path, overwrite):
+        if overwrite == "dynamic":
+            raise RuntimeError("stopped before publishing")
+        write(self, rows, path, overwrite)
+
+    monkeypatch.setattr(KeyedTable, "_write", cut_off)
+    updates = spark.createDataFrame([(1, "B")], "id long, v string")
+    with pytest.raises(RuntimeError):
+        table.merge(updates, "first")
+    monkeypatch.setattr(KeyedTable, "_write", write)
+    table.merge(updates.limit(0), "first")
+    assert table.read().filter("v = 'B'").count() == 1 and table.read().count() == 9
 
 
 def test_text_fields_take_text_only(spark, tmp_path):

@@ -69,9 +69,14 @@ def test_catalog_upkeep_matches_newest_record_per_movie(spark, sf001, tmp_path):
         os.rename(os.path.join(incoming, name), os.path.join(incoming, f"r-{i:03d}.parquet"))
     base = os.path.join(sf001, "movie_catalog.parquet")
     work, ckpt = str(tmp_path / "work"), str(tmp_path / "ckpt")
-    q = st.start_catalog_upkeep(st.read_response_stream(spark, incoming, 1), base, work, ckpt)
-    q.awaitTermination()
-    got = st.current_catalog(spark, base, work)
+    first = st.start_catalog_upkeep(st.read_response_stream(spark, incoming, 1), base, work, ckpt)
+    first.processAllAvailable()
+    first.stop()
+    # A new checkpoint reads all batches again into the table as it is.
+    for checkpoint in (ckpt, str(tmp_path / "other")):
+        again = st.start_catalog_upkeep(st.read_response_stream(spark, incoming, 1), base, work, checkpoint)
+        again.awaitTermination()
+    got = st.current_catalog(spark, work)
     want = expected_catalog(spark, sf001)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
