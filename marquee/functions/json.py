@@ -7,7 +7,7 @@ projected non-trivial expression instead of inlining it into every use.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,9 +32,11 @@ def is_blank(body: Column | str) -> Column:
 def parsed(body: Column | str) -> Column:
     """The body as a variant; NULL when it is not the text of exactly one JSON document.
 
-    The parser stops after the first document, so the body is parsed as the first of two elements
+    A repeated key is valid JSON, and its last value counts; the session is told to accept it. The
+    parser stops after the first document, so the body is parsed as the first of two elements
     of a list: with anything after it, the list is invalid or the second element is another.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     both = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit(f',"{_END}"]')))
     one = (F.try_variant_get(both, "$[1]", "string") == _END) \
         & F.variant_get(both, "$[2]", "variant").isNull()

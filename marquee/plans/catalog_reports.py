@@ -27,8 +27,9 @@ def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).catalog()
 
 
-def _sorted(df: DataFrame, metric: str, key: str) -> DataFrame:
-    return df.orderBy(F.col(metric).desc_nulls_last(), F.col(key).asc())
+def ranked_metric(card: DataFrame, metric: str, key: str) -> DataFrame:
+    """One metric of a scorecard, largest first."""
+    return card.select(key, metric).orderBy(F.col(metric).desc_nulls_last(), F.col(key).asc())
 
 
 # ---------------------------------------------------------------- prepared table and overview
@@ -167,8 +168,7 @@ def franchise_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _franchise_report(spark: SparkSession, tables_dir: str, metric: str) -> DataFrame:
-    card = franchise_card(_catalog(spark, tables_dir)).select(FRANCHISE, metric)
-    return _sorted(card, metric, FRANCHISE)
+    return ranked_metric(franchise_card(_catalog(spark, tables_dir)), metric, FRANCHISE)
 
 
 def franchise_movie_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,8 +248,7 @@ def director_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _director_report(spark: SparkSession, tables_dir: str, metric: str) -> DataFrame:
-    card = director_card(_catalog(spark, tables_dir)).select(DIRECTOR, metric)
-    return _sorted(card, metric, DIRECTOR)
+    return ranked_metric(director_card(_catalog(spark, tables_dir)), metric, DIRECTOR)
 
 
 def director_movie_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from marquee.sources.landing import (
     parse_documents,
     quarantine,
     usable_documents,
+    write_ndjson,
 )
 from marquee.sources.tables import Tables, read_catalog, read_raw_json
 
@@ -80,11 +81,13 @@ WHERE latest IS DISTINCT FROM 404 AND (last_fetched_at IS NULL
 
 def land_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every usable fetched document as one NDJSON line in a fresh folder."""
-    responses = Tables(spark, tables_dir).responses()
-    path = scratch_path(spark, "landing")
-    land_documents(responses, path)
+    index, path = scratch_path(spark, "landed"), scratch_path(spark, "landing")
+    # Bodies are judged once: the lines are written from the stored rows.
+    usable_documents(Tables(spark, tables_dir).responses()).write.mode("overwrite").parquet(index)
+    landed = spark.read.parquet(index)
+    write_ndjson(landed, path)
     log.info("landed usable documents in %s", path)
-    return usable_documents(responses)
+    return landed
 
 
 LAND_RESPONSES_SQL = f"""
