@@ -31,7 +31,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Texts are split into words in blocks of so many characters.
 BLOCK_CHARS = 1 << 18
 #: Encoded words kept by a worker; the store is emptied when it is full.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 400_000
 #: Longer words are not kept.
 KEPT_LENGTH = 64
 #: The split pattern of byte-level BPE, and the characters from which on Unicode versions
@@ -223,6 +223,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, keep_ids: bool = False) ->
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, t) for c, (_, t) in zip(columns, fields))],
                 names=["doc_id", *(n for n, _ in fields)])
+        machine.kept.clear()  # the worker goes on to other jobs
 
     key = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {key}, n_tokens long, ids_sha256 string, decoded_sha256 string"

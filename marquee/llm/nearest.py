@@ -42,12 +42,17 @@ class Search:
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """(id, vector) with vectors of doubles. Rows without id, and vectors that are NULL, zero, of
-    an unusual length or hold NULL or a non-finite number take no part. Of rows with one id the
-    least vector counts."""
+    an unusual length or hold NULL or a non-finite number take no part. Vectors whose squares a double
+    cannot hold are scaled, which leaves their directions. Of rows with one id the least vector
+    counts."""
     vector = F.col("embedding").cast("array<double>")
     good = vectors.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector")).filter(
-        F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < 1e150))
-        & F.exists("vector", lambda x: F.abs(x) > 1e-150))
+        F.col("id").isNotNull() & F.exists("vector", lambda x: x != 0)
+        & F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))))
+    largest = F.array_max(F.transform("vector", F.abs))
+    good = good.withColumn("largest", largest).select("id", F.when(
+        F.col("largest").between(1e-140, 1e140), F.col("vector"))
+        .otherwise(F.transform("vector", lambda x: x / F.col("largest"))).alias("vector"))
     usual = good.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     return good.filter(F.size("vector") == (usual["size"] if usual else 0)) \
         .groupBy("id").agg(F.min("vector").alias("vector"))

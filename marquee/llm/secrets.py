@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re._constants as ops
 import re._parser as regex_syntax
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,6 +22,8 @@ from marquee.llm._common import checkpointed, join_side, read_table, text_or_emp
 
 #: More alternative literals than this are not followed.
 ALTERNATIVES = 64
+#: Matches that are gone through at a time.
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -131,27 +133,57 @@ def candidates(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .filter(F.size("kinds") > 0)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _running(items: Column, total: Callable[[Column], Column],
+             combine: Callable[[Column, Column], Column],
+             within: Callable[[Column, Column], Column]) -> Column:
+    """One array from the arrays that ``within`` makes of each block of ``items`` and of the total of
+    the items before it. Growing an array copies it, so that only short ones are grown."""
+    numbers = F.sequence(F.lit(0), F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / BLOCK).cast("int"))
+
+    def joined(blocks: Column) -> Column:
+        before = F.aggregate(blocks, F.array(F.lit(0)), lambda done, block: F.concat(
+            done, F.array(combine(F.element_at(done, -1), total(block)))))
+        return _let(before, lambda at: F.flatten(F.transform(
+            blocks, lambda block, number: within(block, F.get(at, number)))))
+
+    return _let(F.transform(numbers, lambda n: F.slice(items, n * BLOCK + 1, F.lit(BLOCK))), joined)
+
+
 def _spans(text: Column, rule: Rule, number: int) -> Column:
     """Spans of a rule as structs (start, kind number, end), by start.
 
     The texts between matches and the matches alternate, so that their lengths give the places.
     """
     matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
-    steps = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), matches.alias("hit"))
+    steps = F.transform(
+        F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), matches.alias("hit")),
+        lambda s: F.struct(
+            F.length(s["gap"]).alias("gap"), F.coalesce(F.length(s["hit"]), F.lit(0)).alias("hit"),
+            (F.length(F.regexp_extract(s["hit"], rule.pattern, rule.value)) >= max(rule.least, 1))
+            .alias("counts")))
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
 
     def step(state: Column, item: Column) -> Column:
-        start = state["at"] + F.length(item["gap"])
-        end = start + F.coalesce(F.length(item["hit"]), F.lit(0))
-        counts = F.length(F.regexp_extract(item["hit"], rule.pattern, rule.value)) \
-            >= max(rule.least, 1)
+        start = state["at"] + item["gap"]
+        end = start + item["hit"]
         span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"))
         return F.struct(end.alias("at"), F.when(
-            counts, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+            item["counts"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
             .alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    found = F.aggregate(steps, start, step, lambda s: s["spans"])
+    def within(block: Column, at: Column) -> Column:
+        return F.aggregate(block, F.struct(at.alias("at"), none.alias("spans")), step,
+                           lambda s: s["spans"])
+
+    def length(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda sum_, s: sum_ + s["gap"] + s["hit"])
+
+    found = _let(steps, lambda s: _running(s, length, lambda a, b: a + b, within))
     return F.when(F.regexp_like(text, F.lit(rule.pattern)), found).otherwise(none)
 
 
@@ -201,16 +233,28 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES,
     without secrets, NULL among them, stay as they are."""
     text = F.col("text")
 
-    def step(state: Column, s: Column) -> Column:
-        more = F.array(F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mark))
-        return F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"),
-            F.when(s["start"] >= state["at"], F.concat(state["out"], more))
-            .otherwise(state["out"]).alias("out"))
+    def within(block: Column, at: Column) -> Column:
+        """The texts between the secrets of a block, each with a mark after it. They are cut from the
+        block's own part of the text, as finding a place means reading up to it."""
+        def cut(part: Column) -> Column:
+            def step(state: Column, s: Column) -> Column:
+                between = F.substring(part, state["at"] - at + 1, s["start"] - state["at"])
+                return F.struct(
+                    F.greatest(state["at"], s["end"]).alias("at"),
+                    F.when(s["start"] >= state["at"], F.concat(state["out"], F.array(between, F.lit(mark))))
+                    .otherwise(state["out"]).alias("out"))
+
+            start = F.struct(at.alias("at"), F.array().cast("array<string>").alias("out"))
+            return F.aggregate(block, start, step, lambda s: s["out"])
+
+        return _let(F.substring(text, at + 1, last_end(block) - at), cut)
+
+    def last_end(block: Column) -> Column:
+        return F.array_max(F.transform(block, lambda s: s["end"]))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    redacted = F.aggregate("secrets", start, step, lambda s: F.concat(
-        F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))))
+    parts = _running(F.col("secrets"), last_end, F.greatest, within)
+    redacted = F.concat(F.array_join(parts, ""),
+                        F.substring(text, last_end(F.col("secrets")) + 1, F.length(text)))
     found = find_secrets(docs, rules)
     changed = F.when(F.size("secrets") > 0, redacted).otherwise(F.col("row.text"))
     return found.select(*[changed.alias(c) if c == "text" else F.col("row").getField(c).alias(c)

@@ -24,6 +24,8 @@ from marquee.llm._common import pieces, read_table, small_batches, text_or_empty
 
 WORD = re.compile(r"\w+")
 BUCKETS = 1 << 17
+#: Words whose codes a worker keeps.
+KEPT_WORDS = 100_000
 PREFIX = 4
 WIDTHS = (1, 2, 3)
 #: Toxic and other rows that it takes to set a threshold.
@@ -72,7 +74,7 @@ class Codes(dict):
     def text(self, text: str) -> np.ndarray:
         words = WORD.findall(text.lower())
         codes = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        if len(self) > 500_000:
+        if len(self) > KEPT_WORDS:
             self.clear()
         return codes
 

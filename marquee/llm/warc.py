@@ -31,6 +31,7 @@ LINES = re.compile(r" ?\n[ \n]*")
 TITLE = re.compile(r"<title\b[^<>]*>(.*?)</title", re.I | re.S)
 LANGUAGE = re.compile(r"<html\b[^<>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
 LINK = re.compile(r"<a\b[^<>]*?\bhref\s*=\s*[\"']?([^\"'\s<>]+)", re.I)
+CHARSET = re.compile(r"""\bcharset\s*=\s*["']?([\w.:-]+)""", re.I)
 
 RECORD = ("source_id {key}, record_id string, record_type string, refers_to string, "
           "target_uri string, headers string, block string, block_digest string, "
@@ -53,9 +54,19 @@ def one_line(value: str) -> str:
     return " ".join(value.split())
 
 
-def derive(record_id: str, uri: str, date: str, http_headers: str, payload: str) -> list[tuple]:
+def decode(page: bytes, http_headers: str) -> str:
+    """The page's text by the charset of its Content-Type header, or else of its beginning, or else
+    UTF-8. Bytes that do not fit become replacement characters."""
+    named = CHARSET.search(http_headers) or CHARSET.search(page[:1024].decode("ascii", "replace"))
+    try:
+        return page.decode(named[1] if named else "utf-8", "replace")
+    except (LookupError, ValueError):
+        return page.decode("utf-8", "replace")
+
+
+def derive(record_id: str, uri: str, date: str, http_headers: str, page: bytes) -> list[tuple]:
     """The metadata and the conversion record of one response."""
-    source = digest(payload.encode())
+    source, payload = digest(page), decode(page, http_headers)
     title, language = TITLE.search(payload), LANGUAGE.search(payload)
     links = list(dict.fromkeys(html.unescape(x) for x in LINK.findall(payload)))
     fields = [("source-payload-digest", source)]
@@ -89,8 +100,8 @@ def derivative_records(responses: DataFrame) -> DataFrame:
     """Two records for each response, a ``metadata`` and a ``conversion``.
 
     ``responses`` has source_id (any key, kept), record_id (the response's identifier, a URN),
-    target_uri, date, http_headers (status line and headers) and payload (the page). A NULL counts
-    as empty; a response without identifier gets one from its address, date and payload. Repeated
+    target_uri, date, http_headers (status line and headers) and payload (the page, binary or text).
+    The payload's digest is that of its bytes, whatever their charset. A NULL counts as empty; a response without identifier gets one from its address, date and payload. Repeated
     responses give repeated records.
     """
     names = ["record_id", "target_uri", "date", "http_headers", "payload"]
@@ -103,7 +114,7 @@ def derivative_records(responses: DataFrame) -> DataFrame:
                 rows, given = [], batch.slice(part.start, part.stop - part.start)
                 for one in zip(*(given.column(n).to_pylist() for n in names)):
                     record_id = one[0] or uuid.uuid5(
-                        uuid.NAMESPACE_URL, "\n".join([*one[1:3], digest(one[4].encode())])).urn
+                        uuid.NAMESPACE_URL, "\n".join([*one[1:3], digest(one[4])])).urn
                     rows += derive(record_id, *one[1:])
                 out = list(zip(*rows))
                 twice = pa.array([i // 2 for i in range(len(rows))], pa.int64())
@@ -111,8 +122,10 @@ def derivative_records(responses: DataFrame) -> DataFrame:
                     [given.column("source_id").take(twice), *(pa.array(c, pa.string()) for c in out[:-1]),
                      pa.array(out[-1], pa.int32())], names=columns)
 
-    filled = [F.coalesce(F.col(n).cast("string"), F.lit("")).alias(n) for n in names]
-    return responses.select("source_id", *filled).mapInArrow(run, schema)
+    filled = [F.coalesce(F.make_valid_utf8(F.col(n).cast("string")), F.lit("")).alias(n)
+              for n in names[:-1]]
+    payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b""))
+    return responses.select("source_id", *filled, payload.alias("payload")).mapInArrow(run, schema)
 
 
 def record_text() -> F.Column:

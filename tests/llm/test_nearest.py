@@ -61,3 +61,11 @@ def test_ties_blocks_and_odd_vectors(spark):
     assert nearest.nearest_neighbours(table.limit(0), F.col("vec_id") == 0).count() == 0
     few = nearest.nearest_neighbours(table.filter("vec_id in (0, 1, 2)"), F.col("vec_id") == 0)
     assert few.count() == 2
+
+
+def test_vectors_of_extreme_length(spark):
+    rows = [(0, [3e200, 4e200]), (1, [3e-200, 4e-200]), (2, [5e-324, 0.0]), (3, [1.0, 0.0]), (4, [-1e308, 1e308])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    out = nearest.nearest_neighbours(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r.vec_id for r in out] == [1, 2, 3, 4]
+    assert np.allclose([r.score for r in out], [1, 0.6, 0.6, 0.1 * 2 ** 0.5])

@@ -40,5 +40,19 @@ def test_nulls_repeats_and_no_rows(spark):
 
 def test_broken_pages_end():
     for page in ("<!--" * 50_000, "<a" * 100_000, "<script>" * 50_000, '<a "' * 50_000, "<" * 99_999):
-        warc.derive("urn:x", "", "", "", page)
+        warc.derive("urn:x", "", "", "", page.encode())
     assert warc.readable_text("a <b c") == "a <b c"
+
+
+def test_payloads_in_other_charsets(spark):
+    page = "<title>Café</title><p>naïve".encode("latin-1")
+    headers = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset="
+    rows = [(1, headers + "ISO-8859-1", page), (2, "", b'<meta charset="latin-1">' + page), (3, headers + "none", page)]
+    responses = spark.createDataFrame(rows, "source_id long, http_headers string, payload binary") \
+        .selectExpr("*", "'urn:x' AS record_id", "'' AS target_uri", "'' AS date")
+    out = {(r.source_id, r.record_type): r for r in warc.derivative_records(responses).collect()}
+    assert [out[i, "conversion"].block for i in (1, 2, 3)] == ["naïve", "naïve", "na\ufffdve"]
+    assert out[1, "metadata"].payload_digest == warc.digest(page)
+    assert "title: Café\r\n" in out[1, "metadata"].block
+    # Text columns can hold bytes that are not UTF-8, too.
+    assert warc.derivative_records(responses.withColumn("payload", responses.payload.cast("string"))).count() == 6
