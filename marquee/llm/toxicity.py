@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -269,9 +270,9 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, fit: Fit
             .join(F.broadcast(picked), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
             .select("text", "label")
             .mapInArrow(run, "codes binary, label int")).toArrow()
-    texts = [np.frombuffer(t.as_py(), np.int64) for t in rows.column("codes")]
-    order = sorted(range(len(texts)), key=lambda i: texts[i].tobytes())
-    return [texts[i] for i in order], rows.column("label").to_numpy()[order].astype(int)
+    rows = rows.take(pa.compute.sort_indices(rows.column("codes")))
+    texts = [np.frombuffer(t.as_buffer(), np.int64) for t in rows.column("codes")]  # without copies
+    return texts, rows.column("label").to_numpy().astype(int)
 
 
 def held_out() -> F.Column:
