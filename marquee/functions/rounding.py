@@ -90,8 +90,9 @@ def _settle(units_floor: Column, tie: Column, total: Column, drift: Column) -> C
     return F.when(tie & below, units_floor - F.lit(1)).otherwise(units_floor)
 
 
-def exact_sum_rounded(col: Column | str, places: int = 2) -> Column:
-    """Aggregate: exact sum of the non-NULL, non-NaN values, rounded half up; NULL if none.
+def exact_sum_rounded(col: Column | str, places: int = 2, as_printed: bool = False) -> Column:
+    """Aggregate: exact sum of the non-NULL, non-NaN values, rounded half up; NULL if none. With
+    ``as_printed`` it is the sum of the decimals that the values print as.
 
     The printed decimals are summed exactly; when that sum sits exactly on a half-way point the
     summed binary representation error decides the side, so the result equals rounding the
@@ -100,12 +101,12 @@ def exact_sum_rounded(col: Column | str, places: int = 2) -> Column:
     x = (F.col(col) if isinstance(col, str) else col).cast("double")
     d = _as_stored_decimal(x)
     total = F.sum(d)
-    drift = F.sum(_representation_error(x))
     scale = 10 ** places
     twice = F.abs(total) * F.lit(2 * scale)
     units = ((twice + F.lit(1)) - (twice + F.lit(1)) % F.lit(2)) / F.lit(2)
     tie = (twice % F.lit(2)) == F.lit(1)
-    settled = _settle(units.cast("long"), tie, total, drift)
+    units = units.cast("long")
+    settled = units if as_printed else _settle(units, tie, total, F.sum(_representation_error(x)))
     signed = F.when(total < 0, -settled).otherwise(settled)
     return F.when(_beyond_decimals(x), F.sum(F.when(~F.isnan(x), x))) \
         .when(total.isNotNull(), signed.cast("double") / F.lit(float(scale)))

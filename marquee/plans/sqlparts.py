@@ -85,6 +85,12 @@ def printed_mean2(x: str) -> str:
     return f"(CASE WHEN {n} > 0 THEN sign({s}) * {units}::DOUBLE / 100 END)"
 
 
+def printed_sum2(x: str) -> str:
+    """Exact sum of the decimals that the values print as, half up to 2 places; NULL when none."""
+    s = f"sum({stored_micros(x)})"
+    return f"(sign({s}) * ((abs({s}) + 5000) // 10000)::DOUBLE / 100)"
+
+
 def stored_round2(x: str) -> str:
     """A stored value rounded half up to 2 places on its exact binary value."""
     return round2_exact(x)

@@ -76,3 +76,17 @@ def test_audience_is_exact(spark):
         {"belongs_to_collection": "", "vote_count": None}, {"belongs_to_collection": "N"},
         {"vote_count": 5})))
     assert got == {("A", 1, BIG, BIG, BIG, BIG), ("", 2, 3, 3, 3, 3), ("N", 1, None, None, None, None)}
+
+
+def test_genre_pairs_in_any_order(spark):
+    got = rows(mr.genre_pairs(movies(
+        spark, {"genres": "B|A|B", "revenue_musd": 1.5, "budget_musd": 1.0}, {"genres": "A||B"},
+        {"genres": "A"}, {"genres": "C|A|B", "revenue_musd": float("nan")})))
+    assert got == {("A", "B", 3, 1.5, 1.5), ("A", "C", 1, None, None), ("B", "C", 1, None, None)}
+
+
+def test_franchise_years(spark):
+    got = rows(mr.franchise_years(movies(
+        spark, {"belongs_to_collection": "A", "revenue_musd": 6.01}, {"belongs_to_collection": "A"},
+        {"belongs_to_collection": "A", "revenue_musd": 6.0}, {"belongs_to_collection": "A", "release_date": None})))
+    assert got == {("A", 2005, 3, 6.01)}
