@@ -16,17 +16,19 @@ def lower_median(df: DataFrame, group: str, value: str, name: str = "median") ->
     Equal values are counted first. Counts of ranges of values tell in which range the median lies, and
     only the values of that range are put in order.
     """
-    size = F.log2(F.abs(F.col(value).cast("double")) + 1) * RANGES
-    counts = df.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count("*").alias("n")) \
-        .withColumn("range", F.floor(F.signum(F.col(value).cast("double")) * size))
-    ranges = Window.partitionBy(group).orderBy("range").rowsBetween(
+    values = df.filter(F.col(value).isNotNull()) \
+        .select(F.col(group).alias("group"), F.col(value).alias("value"))
+    number = F.col("value").cast("double")
+    counts = values.groupBy("group", "value").agg(F.count("*").alias("n")) \
+        .withColumn("range", F.floor(F.signum(number) * F.log2(F.abs(number) + 1) * RANGES))
+    ranges = Window.partitionBy("group").orderBy("range").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    rank = F.ceil(F.sum("n").over(Window.partitionBy(group)) / 2)
-    middle = counts.groupBy(group, "range").agg(F.sum("n").alias("n")) \
-        .select(group, "range", (rank - F.sum("n").over(ranges) + F.col("n")).alias("rank"), "n") \
+    rank = F.ceil(F.sum("n").over(Window.partitionBy("group")) / 2)
+    middle = counts.groupBy("group", "range").agg(F.sum("n").alias("n")) \
+        .select("group", "range", (rank - F.sum("n").over(ranges) + F.col("n")).alias("rank"), "n") \
         .filter((F.col("rank") > 0) & (F.col("rank") <= F.col("n"))).drop("n")
-    upto = Window.partitionBy(group).orderBy(value).rowsBetween(
+    upto = Window.partitionBy("group").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return counts.join(middle, [group, "range"]) \
+    return counts.join(middle, ["group", "range"]) \
         .withColumn("upto", F.sum("n").over(upto)).filter("upto >= rank") \
-        .groupBy(group).agg(F.min(value).alias(name))
+        .groupBy(F.col("group").alias(group)).agg(F.min("value").alias(name))
