@@ -10,6 +10,7 @@ threshold applies is told from the text's own function words.
 
 from __future__ import annotations
 
+import pickle
 import re
 import zlib
 from collections.abc import Iterator
@@ -249,9 +250,8 @@ def best_threshold(logits: np.ndarray, labels: np.ndarray, otherwise: float) ->
     return float(logits[order][cut] - gaps[cut] / 2)
 
 
-def sample_labelled(docs: DataFrame, labels: DataFrame, fit: Fit
-                    ) -> tuple[list[np.ndarray], np.ndarray]:
-    """Coded texts and labels of at most ``fit.documents`` labelled documents outside the held-out
+def sample_labelled(docs: DataFrame, labels: DataFrame, fit: Fit) -> DataFrame:
+    """Words as codes, and label, of at most ``fit.documents`` labelled documents outside the held-out
     fifth, picked by a hash of their id; of rows with one id the greatest text counts."""
     small_batches(docs.sparkSession)
     picked = (labels.filter(F.col("toxic").isNotNull() & ~held_out())
@@ -266,13 +266,16 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, fit: Fit
                 [pa.array([t.tobytes() for t in texts], pa.binary()), batch.column(1)],
                 names=["codes", "label"])
 
-    rows = (docs.select("doc_id", text_or_empty().alias("text"))
+    return (docs.select("doc_id", text_or_empty().alias("text"))
             .join(F.broadcast(picked), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-            .select("text", "label")
-            .mapInArrow(run, "codes binary, label int")).toArrow()
-    rows = rows.take(pa.compute.sort_indices(rows.column("codes")))
-    texts = [np.frombuffer(t.as_buffer(), np.int64) for t in rows.column("codes")]  # without copies
-    return texts, rows.column("label").to_numpy().astype(int)
+            .select("text", "label").mapInArrow(run, "codes binary, label int"))
+
+
+def coded_texts(sample: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """Texts and labels of a sample, in an order that does not depend on how it was computed."""
+    sample = sample.take(pa.compute.sort_indices(sample.column("codes")))
+    texts = [np.frombuffer(t.as_buffer(), np.int64) for t in sample.column("codes")]  # without copies
+    return texts, sample.column("label").to_numpy().astype(int)
 
 
 def held_out() -> F.Column:
@@ -281,7 +284,18 @@ def held_out() -> F.Column:
 
 
 def fit_network(docs: DataFrame, labels: DataFrame, fit: Fit = Fit()) -> Network:
-    return train(*sample_labelled(docs, labels, fit), fit)
+    """The network for these labels. One task trains it, so the driver holds the network alone and a
+    lost executor only means that it is trained again."""
+    sample = sample_labelled(docs, labels, fit)
+
+    def run(batches):
+        held = list(batches)
+        if held:
+            net = train(*coded_texts(pa.Table.from_batches(held)), fit)
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(net)], pa.binary())], names=["network"])
+
+    trained = sample.repartition(1).mapInArrow(run, "network binary").first()
+    return pickle.loads(trained.network) if trained else train([], np.zeros(0, int), fit)
 
 
 def _scorer(docs: DataFrame, net: Network):

@@ -23,7 +23,7 @@ def test_training_reads_whole_texts(spark):
             for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
-    texts, toxic = toxicity.sample_labelled(docs, labels, toxicity.Fit())
+    texts, toxic = toxicity.coded_texts(toxicity.sample_labelled(docs, labels, toxicity.Fit()).toArrow())
     assert [len(t) for t in texts] == [2500 + x for x in toxic]
     assert len(texts) > 100 and 0 < sum(toxic) < len(toxic)
 
@@ -33,9 +33,9 @@ def test_repeated_ids_count_once(spark):
                                  "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
     picked = labels.filter(~toxicity.held_out()).count()
-    texts, toxic = toxicity.sample_labelled(docs, labels, toxicity.Fit())
+    texts, toxic = toxicity.coded_texts(toxicity.sample_labelled(docs, labels, toxicity.Fit()).toArrow())
     assert len(texts) == len(toxic) == picked
-    assert len(toxicity.sample_labelled(docs, labels, toxicity.Fit(documents=9))[0]) == 9
+    assert toxicity.sample_labelled(docs, labels, toxicity.Fit(documents=9)).count() == 9
 
 
 def test_parts_of_texts_are_pooled():
