@@ -48,6 +48,25 @@ def run_summary(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def run_latency(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per run: attempts by class of status, how many requests needed more than one, and the mean time
+    from a request to its last answer. A run without any answer has a row as well."""
+    status = F.col("http_status")
+    classes = {"succeeded": status.between(200, 299), "client_errors": status.between(400, 499),
+               "server_errors": status.between(500, 599), "unanswered": status.isNull()}
+    per_request = responses.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("attempts"), F.max("fetched_at").alias("answered_at"),
+        *[F.count_if(of_class).alias(name) for name, of_class in classes.items()])
+    took = F.unix_micros("answered_at") - F.unix_micros("requested_at")
+    runs = requests.join(per_request, "request_id", "left").groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("attempts", *classes)],
+        F.count_if(F.col("attempts") > 1).alias("retried"), (F.avg(took) / 1_000_000).alias("mean_latency_s"))
+    other = F.col("attempts") - sum((F.col(c) for c in classes), F.lit(0))
+    return runs.select("run_id", "requests", "attempts", *classes, other.cast("long").alias("other"), "retried",
+                       (F.col("retried") / F.col("requests")).alias("retry_share"), "mean_latency_s")
+
+
 def call_report(attempts: DataFrame) -> DataFrame:
     """Per request of a fetch (its stored attempts): calls made, seconds waited between them, the
     status of the last answer, and whether that answer is a usable movie record."""

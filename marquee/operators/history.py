@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -55,3 +55,25 @@ def record_history(records: DataFrame, tracked: Sequence[str], key: str = "id",
         .select(key, "version", "values.*",
                 (F.coalesce("next.place", F.col("total") + 1) - F.col("start.place")).alias("snapshots"),
                 F.col("start.time").alias("valid_from"), F.col("next.time").alias("valid_to"))
+
+
+def utc_month(time: str) -> Column:
+    """The first day of a time's month in UTC, whatever the session's time zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int")), "month")
+
+
+def monthly_values(records: DataFrame, values: Sequence[str], last_month: Column, key: str = "id",
+                   time: str = "fetched_at", tie: str = "response_id") -> DataFrame:
+    """``key``, ``month``, ``until``, ``fetches`` and the last known ``values`` for every month with
+    records; they hold up to the month ``until``, the one before the next record or ``last_month``.
+
+    Records are reduced to one row for each key and month before any key is put in order.
+    """
+    order, by_month = F.struct(time, tie), Window.partitionBy(key).orderBy("month")
+    months = records.filter(F.col(key).isNotNull() & F.col(time).isNotNull()) \
+        .groupBy(key, utc_month(time).alias("month")).agg(
+            F.count("*").alias("fetches"),
+            *[F.max_by(v, F.when(F.col(v).isNotNull(), order)).alias(v) for v in values])
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last_month)
+    return months.select(key, "month", until.alias("until"), "fetches",
+                         *[F.last(v, ignorenulls=True).over(by_month).alias(v) for v in values])

@@ -6,7 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators.fetch_reports import movies_to_refetch, request_outcomes, run_summary
+from marquee.operators.field_inventory import inventory
+from marquee.operators.fetch_reports import movies_to_refetch, request_outcomes, run_latency, run_summary
 from marquee.plans.ingest import run_clean_job
 from marquee.session import scratch_path
 from marquee.sources.landing import (
@@ -55,6 +56,34 @@ FROM ({FETCH_OUTCOMES_SQL}) GROUP BY run_id
 """
 
 
+def fetch_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch run: attempts by status class, retries, and how long requests took."""
+    tables = Tables(spark, tables_dir)
+    return run_latency(tables.requests(), tables.responses())
+
+
+FETCH_LATENCY_REPORT_SQL = """
+WITH r AS (
+  SELECT request_id, count(*) AS n, max(fetched_at) AS answered_at,
+         count(*) FILTER (WHERE http_status // 100 = 2) AS s2, count(*) FILTER (WHERE http_status // 100 = 4) AS s4,
+         count(*) FILTER (WHERE http_status // 100 = 5) AS s5, count(*) FILTER (WHERE http_status IS NULL) AS s0,
+         count(*) FILTER (WHERE http_status // 100 NOT IN (2, 4, 5)) AS rest
+  FROM fetch_responses GROUP BY request_id)
+SELECT run_id, count(*) AS requests, coalesce(sum(n), 0)::BIGINT AS attempts,
+       coalesce(sum(s2), 0)::BIGINT AS succeeded, coalesce(sum(s4), 0)::BIGINT AS client_errors,
+       coalesce(sum(s5), 0)::BIGINT AS server_errors, coalesce(sum(s0), 0)::BIGINT AS unanswered,
+       coalesce(sum(rest), 0)::BIGINT AS other, count(*) FILTER (WHERE n > 1) AS retried,
+       count(*) FILTER (WHERE n > 1) / count(*) AS retry_share,
+       avg(epoch_us(answered_at) - epoch_us(requested_at)) / 1000000 AS mean_latency_s
+FROM fetch_requests LEFT JOIN r USING (request_id) GROUP BY run_id
+"""
+
+
+def field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields and value types the service really sends, and whether the raw schema has them."""
+    return inventory(usable_documents(Tables(spark, tables_dir).responses(), keep=("fetched_at",)))
+
+
 def plan_refetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movies that the next fetch run must ask for, because they are missing or stale."""
     tables = Tables(spark, tables_dir)
