@@ -35,6 +35,8 @@ BANDS, PLACES = 34, 7
 SKETCH_AGREEMENT = 0.6
 #: Clusters of more texts, or of more characters, are compared in blocks.
 BLOCK, BLOCK_CHARS = 256, 8_000_000
+#: Links of a graph that a task contracts at once.
+LINKS = 500_000
 
 
 def signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, texts: int,
@@ -237,19 +239,58 @@ def similar_pairs(pairs: DataFrame, keyed: DataFrame) -> DataFrame:
     return sides.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def components(edges: DataFrame) -> DataFrame:
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that these links tie to a lesser one, and the least node that each is tied to."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = ends.reshape(2, -1)
+    label, before = np.arange(len(nodes)), None
+    while before is None or (label != before).any():
+        before, label = label, label.copy()
+        np.minimum.at(label, before[x], before[y])
+        np.minimum.at(label, before[y], before[x])
+        while (label[label] != label).any():
+            label = label[label]
+    tied = np.flatnonzero(label != np.arange(len(nodes)))
+    return nodes[tied], nodes[label[tied]]
+
+
+def contracted(edges: DataFrame, links: int) -> DataFrame:
+    """Edges that connect the same nodes: every ``links`` of a partition are replaced by stars."""
+    def run(batches):
+        def solve() -> pa.RecordBatch:
+            table = pa.Table.from_batches(held)
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in stars(
+                table.column("a").to_numpy(), table.column("b").to_numpy())], names=["a", "b"])
+
+        held, size = [], 0
+        for batch in batches:
+            if held and size + batch.num_rows > links:
+                yield solve()
+                held, size = [], 0
+            held.append(batch)
+            size += batch.num_rows
+        if held:
+            yield solve()
+
+    return edges.mapInArrow(run, "a long, b long")
+
+
+def components(edges: DataFrame, links: int = LINKS) -> DataFrame:
     """Connected components of ``edges`` (a, b) as (node, label); the label is the least node.
 
-    Alternates two contractions, each of which ties a node's neighbours to the least of them,
-    until every component is a star.
+    Tasks first contract ``links`` edges each. If there were more, two contractions alternate, each of
+    which ties a node's neighbours to the least of them, until every component is a star.
     """
     def state(e: DataFrame) -> tuple:
         return tuple(e.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
     edges = checkpointed(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                          .filter("a != b").distinct())
+    parts = max(1, -(-edges.count() // links))
+    edges = contracted(edges.coalesce(parts), links)
+    edges = checkpointed(edges.distinct() if parts > 1 else edges)
     before = None
-    while (now := state(edges)) != before:
+    while parts > 1 and (now := state(edges)) != before:
         before = now
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("m"))

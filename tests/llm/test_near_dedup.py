@@ -109,3 +109,30 @@ def test_signatures_estimate_the_similarity():
             exact = near_dedup.probability_jaccard(coded[i], coded[j])
             assert abs(exact - similarity(texts[i], texts[j])) < 1e-9
             assert abs((signs[i] == signs[j]).mean() - exact) < 0.05
+
+
+def test_components_of_parts_and_of_the_whole(spark):
+    draw = random.Random(3)
+    links = [(i, i + 1) for i in range(0, 60)] + [(draw.randrange(100, 400), draw.randrange(100, 400))
+                                                  for _ in range(200)]
+    least = {n: n for link in links for n in link}
+    while any(least[a] != least[b] for a, b in links):
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    expected = {n: m for n, m in least.items() if n != m}
+    edges = spark.createDataFrame(links, "a long, b long").repartition(7)
+    for size in (1000, 40):
+        rows = near_dedup.components(edges, size).collect()
+        assert len(rows) == len(expected) and {r.node: r.label for r in rows} == expected
+    assert near_dedup.components(edges.limit(0)).count() == 0
+
+
+def test_long_chains_take_few_jobs(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(300)], "a long, b long")
+    context = spark.sparkContext
+    context.setJobGroup("long-chains", "components of a long chain")
+    try:
+        assert near_dedup.components(edges).filter("label = 0").count() == 300
+        assert len(context.statusTracker().getJobIdsForGroup("long-chains")) <= 12
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
