@@ -48,9 +48,11 @@ def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         starts
 
 
-def hashed_words(letters: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(letters: np.ndarray, members: np.ndarray, values: np.ndarray = _VALUE_OF_BYTE
+                 ) -> tuple[np.ndarray, np.ndarray]:
     """Where every word starts, and its 64-bit hash. A word is a maximal run of bytes that the table
-    ``members`` marks."""
+    ``members`` marks. ``values`` holds a random number for each byte; with longer tables the
+    letters can be code points."""
     found, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     inside = members[letters]
     for start, end in _chunks(inside):
@@ -58,7 +60,7 @@ def hashed_words(letters: np.ndarray, members: np.ndarray) -> tuple[np.ndarray,
         first, last = edges[::2], edges[1::2]
         size = max(2 * _CHUNK, 1 << int(end - start).bit_length())
         running = np.zeros(end - start + 1, np.uint64)
-        np.cumsum(_VALUE_OF_BYTE[letters[start:end]] * _powers(_BASE, size)[:end - start],
+        np.cumsum(values[letters[start:end]] * _powers(_BASE, size)[:end - start],
                   out=running[1:])
         found.append(first + start)
         hashes.append(mix((running[last] - running[first]) * _powers(_INVERSE, size)[first]))

@@ -131,3 +131,36 @@ def test_odd_rows(spark):
     (row,) = job.fuzzy_passages(docs).collect()
     assert (row.start, row.end, row.n_words, row.agreement) == (0, len(text), 70, 1.0)
     assert job.fuzzy_passages(docs.limit(0)).count() == 0
+
+
+def test_seeds_of_a_text_do_not_depend_on_its_neighbours():
+    draw = random.Random(9)
+    words = lambda n: [f"Wört{draw.randrange(10**6)}" for _ in range(n)]
+    texts = [" ".join(words(n)) for n in (300, 0, 5, 6, 17, 45, 2)] + [" ".join(words(7) * 40), "", "— İ ΣΑΣ σας"] * 2
+    hashes = job.Hashes()
+    found, chars, first = hashes.of_texts(texts)
+    keys, at = job.text_seeds(found, first, job.CLOSE)
+    marks, ends = job.text_marks(found, first)
+    for i, text in enumerate(texts):
+        here = (at >= first[i]) & (at < first[i + 1])
+        alone = job.seeds(text, hashes, job.CLOSE)
+        assert [x.tolist() for x in alone[:3]] == [
+            x.tolist() for x in (keys[here], at[here] - first[i], chars[at[here]])]
+        assert alone[3] == marks[ends[i]:ends[i + 1]].tobytes()
+        assert [m.start() for m in job.WORD.finditer(text)] == chars[first[i]:first[i + 1]].tolist()
+    assert found[-1] == found[-2]
+
+
+def test_a_run_keeps_little_more_than_the_texts_on_disk(spark, monkeypatch, tmp_path):
+    draw, folders = random.Random(10), []
+    texts = [" ".join(f"w{draw.randrange(10**5)}" for _ in range(500)) for _ in range(1000)]
+    rows = [(i, text) for i, text in enumerate(texts + texts[:50])]
+
+    def folder(_, name):
+        folders.append(tmp_path / f"{name}-{len(folders)}")
+        return str(folders[-1])
+
+    monkeypatch.setattr(job, "scratch_path", folder)
+    assert job.fuzzy_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 50
+    kept = sum(f.stat().st_size for path in folders for f in path.rglob("*.parquet"))
+    assert folders and kept < sum(len(text) for _, text in rows)
