@@ -54,14 +54,15 @@ def hashed_words(letters: np.ndarray, members: np.ndarray, values: np.ndarray =
     ``members`` marks. ``values`` holds a random number for each byte; with longer tables the
     letters can be code points."""
     found, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    inside = members[letters]
+    inside = members.take(letters, mode="clip")  # no letter is beyond the table, which need not be checked
     for start, end in _chunks(inside):
         edges = np.flatnonzero(np.diff(inside[start:end], prepend=False, append=False))
         first, last = edges[::2], edges[1::2]
         size = max(2 * _CHUNK, 1 << int(end - start).bit_length())
         running = np.zeros(end - start + 1, np.uint64)
-        np.cumsum(values[letters[start:end]] * _powers(_BASE, size)[:end - start],
-                  out=running[1:])
+        terms = values.take(letters[start:end], mode="clip")
+        terms *= _powers(_BASE, size)[:end - start]
+        np.cumsum(terms, out=running[1:])
         found.append(first + start)
         hashes.append(mix((running[last] - running[first]) * _powers(_INVERSE, size)[first]))
     return np.concatenate(found), np.concatenate(hashes)

@@ -164,3 +164,19 @@ def test_a_run_keeps_little_more_than_the_texts_on_disk(spark, monkeypatch, tmp_
     assert job.fuzzy_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 50
     kept = sum(f.stat().st_size for path in folders for f in path.rglob("*.parquet"))
     assert folders and kept < sum(len(text) for _, text in rows)
+
+
+def test_marks_of_both_texts_are_shuffled_once(spark):
+    stored = spark.createDataFrame([(0, "a b"), (1, "a b")], "row_id long, text string")
+    links = "links array<struct<word:int,other_word:int,char:int,other_char:int>>"
+    chained = spark.createDataFrame([(1, 0, [(0, 0, 0, 0)])], f"row_id long, other_id long, {links}")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = job.without_short_lines(chained, stored)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert plan.count("ReusedExchange") == 1
