@@ -63,3 +63,14 @@ def test_long_texts_have_the_same_anchors(monkeypatch):
     monkeypatch.setattr(job, "STRETCH", 700)
     assert all((a == b).all() for a, b in zip(whole, job.anchors(data)))
     assert np.diff(whole[0]).max() <= 400 - 32 + 1
+
+
+def test_texts_in_a_row_have_their_own_anchors(monkeypatch):
+    draw = np.random.default_rng(1)
+    texts = [draw.integers(0, 4, n).astype(np.uint8) for n in (0, 399, 400, 1500, 0, 401, 30, 5000, 400)]
+    ends = np.cumsum([len(t) for t in texts])
+    alone = [(p + end - len(t), h) for t, end in zip(texts, ends) for p, h in [job.anchors(t)]]
+    for stretch in (700, job.STRETCH):
+        monkeypatch.setattr(job, "STRETCH", stretch)
+        together = job.anchors(np.concatenate(texts), ends)
+        assert all((np.concatenate(a) == b).all() for a, b in zip(zip(*alone), together))
