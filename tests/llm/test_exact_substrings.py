@@ -57,6 +57,19 @@ def test_no_rows_and_repeated_ids(spark):
     assert job.repeated_substrings(docs.limit(0)).count() == 0
 
 
+def test_zero_bytes_are_not_the_end_of_a_text():
+    draw = np.random.default_rng(3).integers(1, 9, job.BEFORE + job.AFTER).astype(np.uint8)
+    contexts = np.asfortranarray([draw, draw, draw])
+    # Of 400 bytes with a zero byte at one end, the first text has only 399.
+    contexts[:, [9, 409]] = 0
+    before, after = np.array([job.BEFORE - 10, job.BEFORE - 9, job.BEFORE - 9]), np.array([41, 41, 42])
+    group = np.zeros(3, int)
+    first, last = job.repeated_strings(contexts[:2], before[:2], after[:2], group[:2])
+    assert last.tolist() == [-1, -1]
+    first, last = job.repeated_strings(contexts, before, after, group)
+    assert first.tolist() == [0, 9, 9] and last.tolist() == [-1, 9, 9]
+
+
 def test_long_texts_have_the_same_anchors(monkeypatch):
     data = np.random.default_rng(0).integers(0, 4, 9000).astype(np.uint8)
     whole = job.anchors(data)
