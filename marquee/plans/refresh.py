refresh_catalog: count rows while they are written instead of reading the tables again

Symptom: a refresh of 34,000 responses and 40,000 catalog movies read 527,748 rows.
Evidence: after the work was done, the responses, the landed lines, the clean rows and both catalogs were read once more for nothing but their counts.
Fix: responses, landed lines, clean rows and the new catalog are counted in the pass that writes them; one join on the ids gives the rows of the old catalog and how many movies were replaced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 882 -> 653 s, shuffle 0.16 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.62 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 35 -> 56 MB; at 6 GB of input CPU 2367 -> 2304 s, shuffle 2.21 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 26.13 -> 15.56 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 174 -> 174 MB; with hot keys, at 1 GB of input CPU 707 -> 768 s, shuffle 0.16 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.62 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 35 -> 56 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.merge import upsert_by_key
@@ -40,28 +40,32 @@ def refresh(responses: DataFrame, catalog: DataFrame, base_path: str) -> DataFra
 
     Every run writes into a folder of its own below ``base_path``. Its last act is to add one row to the
     table ``published``, which names the catalog and reports in force. If a step fails, its error ends
-    the run and everything published before stays in force.
+    the run and everything published before stays in force. Rows are counted while they are written.
     """
     spark, base = responses.sparkSession, base_path.rstrip("/")
     run = uuid.uuid4().hex
     landing, bad, clean_path, catalog_path, reports = (
         f"{base}/runs/{run}/{name}" for name in ("landing", "quarantine", "clean", "catalog", "reports"))
 
-    land_documents(responses, landing)
-    landed = spark.read.text(landing).count()
+    received, landed, stored = (Observation(name) for name in ("received", "landed", "stored"))
+    rows = F.count(F.lit(1)).alias("rows")
+    land_documents(responses.observe(received, rows, F.count_if(F.col("http_status") == 200).alias("answered")),
+                   landing, landed)
     set_aside = sum(r.responses for r in quarantine(responses, bad).collect())
-    run_clean_job(read_raw_json(spark, landing), clean_path)
+    cleaned = run_clean_job(read_raw_json(spark, landing), clean_path).counts["released"]
     clean = read_catalog(spark, clean_path)
-    upsert_by_key(catalog, clean).write.parquet(catalog_path)
+    upsert_by_key(catalog, clean).observe(stored, rows).write.parquet(catalog_path)
     renewed = read_catalog(spark, catalog_path)
     written = write_reports(renewed, reports).count()
 
-    received, answered = responses.agg(F.count("*"), F.count_if(F.col("http_status") == 200)).first()
-    cleaned, before, after = clean.count(), catalog.count(), renewed.count()
-    replaced = clean.join(catalog.select("id"), "id", "left_semi").count()
-    steps = [("land", received, landed), ("quarantine", answered, set_aside), ("clean", landed, cleaned),
-             ("add", cleaned, cleaned - replaced), ("replace", cleaned, replaced), ("publish", before, after),
-             ("report", after, written)]
+    # The catalog may repeat an id; a clean row has one of its own.
+    before, replaced = catalog.groupBy("id").agg(rows) \
+        .join(clean.select("id", F.lit(True).alias("renewed")), "id", "left") \
+        .agg(F.coalesce(F.sum("rows"), F.lit(0)), F.count("renewed")).first()
+    lines, after = landed.get["rows"], stored.get["rows"]
+    steps = [("land", received.get["rows"], lines), ("quarantine", received.get["answered"], set_aside),
+             ("clean", lines, cleaned), ("add", cleaned, cleaned - replaced), ("replace", cleaned, replaced),
+             ("publish", before, after), ("report", after, written)]
     spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("published_at"),
                           F.lit(catalog_path).alias("catalog"), F.lit(reports).alias("reports")) \
         .coalesce(1).write.mode("append").parquet(f"{base}/published")

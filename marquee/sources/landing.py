@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marquee.functions.json import (
@@ -42,11 +42,11 @@ def write_ndjson(lines: DataFrame, path: str, mode: str = "overwrite",
     return path
 
 
-def land_documents(responses: DataFrame, path: str) -> DataFrame:
+def land_documents(responses: DataFrame, path: str, written: Observation | None = None) -> DataFrame:
     """Write every usable document to ``path`` as NDJSON (replacing earlier content) and return
-    the landed rows."""
+    the landed rows. Their number is observed as ``rows`` of ``written`` if that is given."""
     docs = usable_documents(responses)
-    write_ndjson(docs, path)
+    write_ndjson(docs.observe(written, F.count(F.lit(1)).alias("rows")) if written else docs, path)
     return docs
 
 

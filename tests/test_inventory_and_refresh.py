@@ -1,16 +1,19 @@
 """Field inventory, monthly values, careers and whole refreshes on hand-made rows."""
 
 import datetime as dt
+import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marquee.operators.fetch_reports import run_latency
 from marquee.operators.field_inventory import inventory, value_kinds
 from marquee.plans import refresh as job
 from marquee.plans.history import attention_by_month
 from marquee.plans.people import careers
-from marquee.schemas import FETCH_REQUESTS_SCHEMA, FETCH_RESPONSES_SCHEMA, RAW_MOVIE_SCHEMA
+from marquee.schemas import CLEAN_MOVIE_SCHEMA, FETCH_REQUESTS_SCHEMA, FETCH_RESPONSES_SCHEMA, RAW_MOVIE_SCHEMA
 from marquee.sources.tables import Tables, read_catalog
 
 JANUARY = dt.datetime(2026, 1, 31, 23, 59, 59)
@@ -104,3 +107,31 @@ def test_refresh_publishes_all_or_nothing(spark, tmp_path, monkeypatch):
     assert job.published(spark, base) == current
     again = {r.step: r.rows_out for r in job.refresh(tables.responses(), catalog, base).collect()}
     assert again["add"] == 0 and job.published(spark, base) != current
+
+
+def test_refresh_counts_odd_rows_and_reads_responses_once_for_each_output(spark, tmp_path):
+    movie = lambda i: json.dumps({
+        "id": i, "title": "T", "status": "Released", "overview": "O", "tagline": "G", "release_date": "2001-02-03",
+        "budget": 2000000, "revenue": 5000000, "vote_count": 3, "vote_average": 6.5, "popularity": 1.5,
+        "runtime": 90, "original_language": "en"}, indent=1)
+    made = responses(spark, (1, 200, JANUARY, movie(1)), (1, 200, JANUARY, movie(1)), (2, 200, JANUARY, movie(2)),
+                     (3, 200, JANUARY, None), (4, 200, JANUARY, '{"id": "4"}'), (5, 404, JANUARY, "{}"),
+                     (6, None, JANUARY, None)).collect()
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    received = spark.createDataFrame(spark.sparkContext.parallelize(made, 2).map(seen), FETCH_RESPONSES_SCHEMA)
+    ids = StructType([StructField("id", LongType())])
+    catalog = spark.createDataFrame([(1,), (1,), (7,), (7,), (None,)], ids)
+    catalog = catalog.select(*[F.col("id") if f.name == "id" else F.lit(None).cast(f.dataType).alias(f.name)
+                               for f in CLEAN_MOVIE_SCHEMA])
+    steps = lambda df: {r.step: (r.rows_in, r.rows_out) for r in df.collect()}
+    assert steps(job.refresh(received, catalog, str(tmp_path / "odd"))) == {
+        "land": (7, 4), "quarantine": (5, 2), "clean": (4, 2), "add": (2, 1), "replace": (2, 1),
+        "publish": (5, 5), "report": (5, 10)}
+    assert read.value == 2 * len(made)
+    assert steps(job.refresh(received.limit(0), catalog.limit(0), str(tmp_path / "none"))) == {
+        **dict.fromkeys(("land", "quarantine", "clean", "add", "replace", "publish"), (0, 0)), "report": (0, 10)}
