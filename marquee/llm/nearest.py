op8_nearest_neighbours: compare the first vectors of a list with all queries by one product

Symptom: the search took 1,455 CPU seconds per GB of vectors, 1,089 of them in Python.
Evidence: 23 s of task time over 51,282 vectors went into comparing queries with lists. Every query copied the whole block, then read its first 512 vectors column by column though no limit is known yet that could drop any of them; most lists hold no more.
Fix: one matrix product for all queries of a block gives the distances of those first vectors. The scan that drops vectors by their first columns goes on from there, on the block itself instead of a copy. The neighbours are the same.
Effect: at 0.6 GB of input CPU 208 -> 182 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 3874 -> 2882 s, shuffle 12.69 -> 12.69 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 215 -> 215 MB; with hot keys, at 0.6 GB of input CPU 192 -> 182 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from marquee.llm._common import checkpointed, read_table
 
 
+#: Vectors of a list that a query is compared with before its limit is set anew.
+AT_ONCE = 512
+
+
 @dataclass(frozen=True)
 class Search:
     """``sample`` vectors fit the centres, one list for each ``per_list`` vectors but at most
@@ -85,39 +89,44 @@ def rotation(size: int, seed: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(seed).normal(size=(size, size)))[0]
 
 
-def scan(x: np.ndarray, q: np.ndarray, how: Search) -> np.ndarray:
-    """Rows of ``x`` that may be among the nearest of ``q`` (both rotated unit vectors)."""
+def scan(x: np.ndarray, rows: np.ndarray, known: np.ndarray, q: np.ndarray, how: Search) -> np.ndarray:
+    """Those ``rows`` of ``x`` that may be among the nearest of ``q`` (both rotated unit vectors).
+    ``known`` holds the squared distances of the first AT_ONCE rows, which set the first limit."""
     size, limit, left = len(q), np.inf, []
-    for start in range(0, len(x), 512):
-        rows = np.arange(start, min(start + 512, len(x)))
-        partial = np.zeros(len(rows))
-        for column in range(0, size, how.columns):
-            end = min(column + how.columns, size)
-            partial += ((x[rows, column:end] - q[column:end]) ** 2).sum(1)
-            slack = 1 + how.caution / np.sqrt(end) if end < size else 1
-            near = partial <= limit * end / size * slack ** 2 + 1e-9
-            rows, partial = rows[near], partial[near]
-        left.append(np.stack([partial, rows]))
+    for start in range(0, len(rows), AT_ONCE):
+        near, partial = rows[start:start + AT_ONCE], known
+        if start:
+            partial = np.zeros(len(near))
+            for column in range(0, size, how.columns):
+                end = min(column + how.columns, size)
+                partial += ((x[near, column:end] - q[column:end]) ** 2).sum(1)
+                slack = 1 + how.caution / np.sqrt(end) if end < size else 1
+                kept = partial <= limit * end / size * slack ** 2 + 1e-9
+                near, partial = near[kept], partial[kept]
+        left.append((partial, near))
         seen = np.concatenate([part[0] for part in left])
         if len(seen) >= how.neighbours:
             limit = np.partition(seen, how.neighbours - 1)[how.neighbours - 1]
-    distance, rows = np.concatenate(left, 1)
-    return rows[distance <= limit + 1e-9].astype(int)
+    distance, rows = map(np.concatenate, zip(*left))
+    return rows[distance <= limit + 1e-9]
 
 
 def nearest(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.ndarray,
             how: Search) -> list[tuple[int, int, float]]:
     """(query, neighbour, cosine) of the nearest in one block of a list."""
     turn, out = rotation(x.shape[1], how.seed), []
-    turned = unit(x) @ turn
-    for one, vector, turned_query in zip(query_ids, q, unit(q) @ turn):
+    turned, turned_queries = unit(x) @ turn, unit(q) @ turn
+    # The first vectors are always read whole: one product gives their distances from all queries. One
+    # more than AT_ONCE, as a query may be among them.
+    first = 2 - 2 * (turned_queries @ turned[:AT_ONCE + 1].T)
+    for one, vector, turned_query, known in zip(query_ids, q, turned_queries, first):
         others = np.flatnonzero(ids != one)
-        rows = others[scan(turned[others], turned_query, how)] if len(others) else others
-        dots = (x[rows] * vector).sum(1)
-        norms = np.sqrt((x[rows] * x[rows]).sum(1)) * np.sqrt((vector * vector).sum())
-        score = dots / norms
+        rows = scan(turned, others, known[others[:AT_ONCE]], turned_query, how) if len(others) else others
+        near = x[rows]
+        norms = np.sqrt((near * near).sum(1)) * np.sqrt((vector * vector).sum())
+        score = (near * vector).sum(1) / norms
         for i in np.lexsort((ids[rows], -score))[:how.neighbours]:
-            out.append((int(one), int(ids[rows][i]), float(score[i])))
+            out.append((int(one), int(ids[rows[i]]), float(score[i])))
     return out
 
 

@@ -69,3 +69,19 @@ def test_vectors_of_extreme_length(spark):
     out = nearest.nearest_neighbours(table, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [r.vec_id for r in out] == [1, 2, 3, 4]
     assert np.allclose([r.score for r in out], [1, 0.6, 0.6, 0.1 * 2 ** 0.5])
+
+
+def test_first_vectors_are_compared_by_one_product():
+    draw, how = np.random.default_rng(4), nearest.Search(caution=99)
+    for size in (1, 2, nearest.AT_ONCE, nearest.AT_ONCE + 1, 3 * nearest.AT_ONCE):
+        x, ids = draw.normal(size=(size, 16)), draw.permutation(size)
+        own = [0, size // 2, size - 1]
+        queries = np.concatenate([x[own], draw.normal(size=(2, 16))])
+        query_ids = np.concatenate([ids[own], [size, size + 1]])
+        found = nearest.nearest(ids, x, query_ids, queries, how)
+        unit = nearest.unit(x)
+        want = [(int(i), int(ids[j])) for i, q in zip(query_ids, nearest.unit(queries))
+                for j in [j for j in np.argsort(-(unit @ q)) if ids[j] != i][:how.neighbours]]
+        assert [f[:2] for f in found] == want
+    known = np.array([0.5, 0.1, 0.4, 0.2, 0.3, 0.6])
+    assert nearest.scan(None, np.arange(6), known, np.zeros(16), how).tolist() == [0, 1, 2, 3, 4]
