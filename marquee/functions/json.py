refresh_catalog: parse each fetched body once when landing it

Symptom: landing usable bodies cost as much task time as the full check of every field that sets bad ones aside.
Evidence: the plan held the JSON parser three times in one filter, and a filter works out each of them again for every body.
Fix: the body is parsed once in a projection, and the tests read the result. All jobs that land or read usable documents share this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 882 -> 653 s, shuffle 0.16 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.62 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 35 -> 56 MB; at 6 GB of input CPU 2367 -> 2304 s, shuffle 2.21 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 26.13 -> 15.56 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 174 -> 174 MB; with hot keys, at 1 GB of input CPU 707 -> 768 s, shuffle 0.16 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.62 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 35 -> 56 MB.

@@ -54,11 +54,12 @@ def has_members(body: Column | str) -> Column:
     return F.coalesce(F.size(F.json_object_keys(b)) > 0, F.lit(False))
 
 
-def usable_body(status: Column | str, body: Column | str) -> Column:
-    """HTTP 200 with a body that is a JSON object with at least one member."""
+def usable_body(status: Column | str, body: Column | str, variant: Column | None = None) -> Column:
+    """HTTP 200 with a body that is a JSON object with at least one member. ``variant`` is the
+    parsed body, if there is one already."""
     s, b = _col(status), _col(body)
     ok = F.coalesce(s == 200, F.lit(False))
-    return ok & ~is_blank(b) & has_members(b) & is_valid_json(b)
+    return ok & ~is_blank(b) & has_members(b) & is_valid_json(b, variant)
 
 
 def _field_fits(v: Column, name: str, dtype: T.DataType) -> Column:

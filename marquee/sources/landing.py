@@ -29,10 +29,15 @@ def usable_documents(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     A valid JSON text keeps its line breaks only as white space between tokens (a raw line
     break inside a string is invalid), so replacing them with spaces gives one line with the
     same parsed value.
+
+    Each body is parsed once, in a projection. As in :func:`quarantined`, the line is exploded from
+    a list that is empty for an unusable body: a filter would parse the body for each part of the test.
     """
-    usable = responses.filter(usable_body("http_status", "body"))
-    line = F.regexp_replace(F.col("body"), r"[\r\n]+", " ")
-    return usable.select("response_id", "movie_id", line.alias("line"), *keep)
+    ok = responses.filter(F.col("http_status") == 200).withColumn("_v", parsed("body"))
+    line = F.when(usable_body("http_status", "body", F.col("_v")),
+                  F.regexp_replace(F.col("body"), r"[\r\n]+", " "))
+    return ok.select("response_id", "movie_id", *keep, F.explode(F.array_compact(F.array(line))).alias("line")) \
+        .select("response_id", "movie_id", "line", *keep)
 
 
 def write_ndjson(lines: DataFrame, path: str, mode: str = "overwrite",

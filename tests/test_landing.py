@@ -10,7 +10,7 @@ import pytest
 from marquee.schemas import RAW_MOVIE_SCHEMA
 from marquee.sources.landing import land_documents, parse_documents, quarantined, usable_documents
 from marquee.sources.sinks import KeyedTable, write_kpi
-from marquee.sources.tables import read_raw_json
+from marquee.sources.tables import Tables, read_raw_json
 
 BODIES = {
     1: (200, '{"id": 1, "title": "Fine", "genres": [{"id": 1, "name": "Drama"}]}', None),
@@ -129,3 +129,9 @@ def test_text_fields_take_text_only(spark, tmp_path):
         found = {tuple(r) for r in df.filter("id < 3").select(columns).collect()}
         assert found == {(1, None, None, None, None), (2, "123", "Released", 'a "b" é', None)}
         assert df.count() == 3
+
+
+def test_bodies_are_parsed_once_for_landing(spark, sf0001):
+    plan = usable_documents(Tables(spark, sf0001).responses())._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line.split("(")[0] and "parseJson" in line]
+    assert "parseJson" in plan
